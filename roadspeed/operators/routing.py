@@ -26,8 +26,14 @@ def _hops(graph: DataFrame, max_route_m: float) -> DataFrame:
     )
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    df = df.persist()
+    df.count()
+    return df
+
+
 def network_distances(graph: DataFrame, max_route_m: float = 5000.0, max_rounds: int = 10_000,
-                      broadcast_rows: int = 5_000_000) -> DataFrame:
+                      broadcast_rows: int = 5_000_000, checkpoint_every: int = 1) -> DataFrame:
     """Shortest directed distance between distinct nodes, where at most ``max_route_m``.
 
     ``graph`` has source, target and length_m per edge.  Returns src, dst, dist_m.
@@ -37,7 +43,7 @@ def network_distances(graph: DataFrame, max_route_m: float = 5000.0, max_rounds:
     hop_side = F.broadcast(hops) if n_hops <= broadcast_rows else hops
     best = cut_lineage(hops.select(F.col("u").alias("src"), F.col("v").alias("dst"), F.col("w").alias("dist_m")))
     frontier = best
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         reach = (
             frontier.join(hop_side, frontier["dst"] == hop_side["u"])
             .select("src", F.col("v").alias("dst"), (F.col("dist_m") + F.col("w")).alias("dist_m"))
@@ -45,19 +51,26 @@ def network_distances(graph: DataFrame, max_route_m: float = 5000.0, max_rounds:
             .groupBy("src", "dst")
             .agg(F.min("dist_m").alias("dist_m"))
         )
-        improved = cut_lineage(
+        improved = (
             reach.join(best.withColumnRenamed("dist_m", "_old"), ["src", "dst"], "left")
             .filter(F.col("_old").isNull() | (F.col("dist_m") < F.col("_old")))
             .select("src", "dst", "dist_m")
         )
+        # Reliable checkpoints each round (the measured fastest on small
+        # networks); a larger interval trades plan growth for fewer writes.
+        checkpoint_now = round_no % checkpoint_every == 0
+        improved = cut_lineage(improved) if checkpoint_now else _materialized(improved)
         if improved.isEmpty():
             break
-        best = cut_lineage(
-            best.join(improved.withColumnRenamed("dist_m", "_new"), ["src", "dst"], "full_outer").select(
-                "src", "dst", F.coalesce("_new", "dist_m").alias("dist_m")
-            )
+        merged = best.join(improved.withColumnRenamed("dist_m", "_new"), ["src", "dst"], "full_outer").select(
+            "src", "dst", F.coalesce("_new", "dist_m").alias("dist_m")
         )
+        old_best, old_frontier = best, frontier
+        best = cut_lineage(merged) if checkpoint_now else _materialized(merged)
         frontier = improved
+        old_best.unpersist()
+        if old_frontier is not old_best:
+            old_frontier.unpersist()
     return best
 
 
