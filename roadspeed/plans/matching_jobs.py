@@ -99,6 +99,13 @@ class MatchRun:
             self._matched = mm.best_paths(every_fix, self.moves, self.group_key, self.key_types).persist()
         return self._matched
 
+    def release(self) -> None:
+        """Drop the cached stages of this run (the network's tables stay cached)."""
+        for df in (self._proj, self._cands, self._near, self._moves, self._matched):
+            if df is not None:
+                df.unpersist()
+        self._proj = self._cands = self._near = self._moves = self._matched = None
+
 
 def flagship_run(spark: SparkSession, data_dir: str, tcfg: TrajectoryConfig = TrajectoryConfig(),
                  mcfg: MatchConfig = MatchConfig(), fixes: DataFrame | None = None) -> MatchRun:
