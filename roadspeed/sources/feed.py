@@ -15,7 +15,8 @@ from roadspeed.functions.numbers import INTEGER_RE, decimal_or_null, is_finite
 from roadspeed.schemas import FEED_FIELDS
 
 FEED_FILE_RE = r"(^|/)part[^/]*\.gz$"
-DAY_DIR_RE = r"(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})\.gz/[^/]*$"
+# The day directory "YYYY-MM-DD.gz" directly above the file (a "name=" prefix is allowed).
+DAY_DIR_RE = r"(^|/|=)([0-9]{4}-[0-9]{2}-[0-9]{2})\.gz/[^/]*$"
 # Event time: seconds, a dot, 1, 3 or 6 fraction digits and a literal Z (UTC).
 TIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.([0-9]|[0-9]{3}|[0-9]{6})Z$"
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"
@@ -25,9 +26,11 @@ def read_lines(spark: SparkSession, glob: str) -> DataFrame:
     """Scan feed text for a day or month glob (``<root>/YYYY-MM/YYYY-MM-DD.gz/part*.gz``).
 
     Returns ``line`` and ``file_path``; keep ``part*.gz`` in the glob so stray
-    files in the day directories are not read.
+    files in the day directories are not read.  Lines end at a newline only,
+    so a trailing carriage return stays part of the last field.
     """
-    return spark.read.text(glob).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_path"))
+    raw = spark.read.option("lineSep", "\n").text(glob)
+    return raw.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_path"))
 
 
 def is_feed_file(path: Column) -> Column:
