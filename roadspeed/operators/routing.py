@@ -17,11 +17,12 @@ from roadspeed.session import cut_lineage
 
 
 def _hops(graph: DataFrame, max_route_m: float) -> DataFrame:
-    """Cheapest direct edge between two distinct nodes."""
+    """Cheapest direct edge between two distinct nodes (ties to the smaller edge id)."""
     return (
         graph.filter(F.col("source") != F.col("target"))
         .groupBy(F.col("source").alias("u"), F.col("target").alias("v"))
-        .agg(F.min("length_m").alias("w"))
+        .agg(F.min(F.struct(F.col("length_m").alias("w"), F.col("edge_id").alias("e"))).alias("_h"))
+        .select("u", "v", "_h.w", "_h.e")
         .filter(F.col("w") <= max_route_m)
     )
 
@@ -36,25 +37,32 @@ def network_distances(graph: DataFrame, max_route_m: float = 5000.0, max_rounds:
                       broadcast_rows: int = 5_000_000, checkpoint_every: int = 1) -> DataFrame:
     """Shortest directed distance between distinct nodes, where at most ``max_route_m``.
 
-    ``graph`` has source, target and length_m per edge.  Returns src, dst, dist_m.
+    ``graph`` has edge_id, source, target and length_m per edge.  Returns src,
+    dst, dist_m and last_edge, the edge entering dst on the chosen shortest
+    path, from which any path can be rebuilt backwards.
     """
     hops = cut_lineage(_hops(graph, max_route_m))
     n_hops = hops.count()
     hop_side = F.broadcast(hops) if n_hops <= broadcast_rows else hops
-    best = cut_lineage(hops.select(F.col("u").alias("src"), F.col("v").alias("dst"), F.col("w").alias("dist_m")))
+    best = cut_lineage(
+        hops.select(F.col("u").alias("src"), F.col("v").alias("dst"), F.col("w").alias("dist_m"),
+                    F.col("e").alias("last_edge"))
+    )
     frontier = best
     for round_no in range(1, max_rounds + 1):
         reach = (
             frontier.join(hop_side, frontier["dst"] == hop_side["u"])
-            .select("src", F.col("v").alias("dst"), (F.col("dist_m") + F.col("w")).alias("dist_m"))
+            .select("src", F.col("v").alias("dst"), (F.col("dist_m") + F.col("w")).alias("dist_m"),
+                    F.col("e").alias("last_edge"))
             .filter((F.col("dist_m") <= max_route_m) & (F.col("src") != F.col("dst")))
             .groupBy("src", "dst")
-            .agg(F.min("dist_m").alias("dist_m"))
+            .agg(F.min(F.struct("dist_m", "last_edge")).alias("_r"))
+            .select("src", "dst", "_r.dist_m", "_r.last_edge")
         )
         improved = (
-            reach.join(best.withColumnRenamed("dist_m", "_old"), ["src", "dst"], "left")
+            reach.join(best.select("src", "dst", F.col("dist_m").alias("_old")), ["src", "dst"], "left")
             .filter(F.col("_old").isNull() | (F.col("dist_m") < F.col("_old")))
-            .select("src", "dst", "dist_m")
+            .select("src", "dst", "dist_m", "last_edge")
         )
         # Reliable checkpoints each round (the measured fastest on small
         # networks); a larger interval trades plan growth for fewer writes.
@@ -62,8 +70,12 @@ def network_distances(graph: DataFrame, max_route_m: float = 5000.0, max_rounds:
         improved = cut_lineage(improved) if checkpoint_now else _materialized(improved)
         if improved.isEmpty():
             break
-        merged = best.join(improved.withColumnRenamed("dist_m", "_new"), ["src", "dst"], "full_outer").select(
-            "src", "dst", F.coalesce("_new", "dist_m").alias("dist_m")
+        newer = improved.select("src", "dst", F.col("dist_m").alias("_new"), F.col("last_edge").alias("_new_edge"))
+        merged = best.join(newer, ["src", "dst"], "full_outer").select(
+            "src",
+            "dst",
+            F.coalesce("_new", "dist_m").alias("dist_m"),
+            F.when(F.col("_new").isNotNull(), F.col("_new_edge")).otherwise(F.col("last_edge")).alias("last_edge"),
         )
         old_best, old_frontier = best, frontier
         best = cut_lineage(merged) if checkpoint_now else _materialized(merged)
@@ -74,6 +86,33 @@ def network_distances(graph: DataFrame, max_route_m: float = 5000.0, max_rounds:
     return best
 
 
+def path_edges(pairs: DataFrame, dist: DataFrame, graph: DataFrame, keys: list[str],
+               max_rounds: int = 10_000) -> DataFrame:
+    """Edges of the stored shortest path for each (keys, src, dst) row, with ``hop``
+    counted back from dst (0 is the edge entering dst).
+
+    Walks ``last_edge`` pointers with one join per hop; all pairs advance
+    together, so the number of rounds is the longest path's edge count.
+    """
+    edge_src = F.broadcast(graph.select(F.col("edge_id").alias("last_edge"), F.col("source").alias("_prev")))
+    lookup = dist.select(F.col("src"), F.col("dst").alias("_cur"), "last_edge")
+    frontier = pairs.select(*keys, "src", F.col("dst").alias("_cur")).filter(F.col("src") != F.col("_cur"))
+    frontier = frontier.withColumn("hop", F.lit(0))
+    out = None
+    for _ in range(max_rounds):
+        step = cut_lineage(frontier.join(lookup, ["src", "_cur"]).join(edge_src, "last_edge"))
+        if step.isEmpty():
+            break
+        found = step.select(*keys, "hop", F.col("last_edge").alias("edge_id"))
+        out = found if out is None else out.unionByName(found)
+        frontier = step.filter(F.col("_prev") != F.col("src")).select(
+            *keys, "src", F.col("_prev").alias("_cur"), (F.col("hop") + 1).alias("hop")
+        )
+    if out is None:
+        return pairs.select(*keys).limit(0).withColumn("hop", F.lit(0)).withColumn("edge_id", F.lit(None).cast("bigint"))
+    return out
+
+
 def saved_network_distances(spark: SparkSession, graph: DataFrame, path: str | None,
                             max_route_m: float = 5000.0) -> DataFrame:
     """Read the distance table from ``path`` when present, else compute and write it there."""

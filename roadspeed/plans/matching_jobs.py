@@ -303,3 +303,30 @@ def speeds_by_day(speeds: DataFrame, slot_s: int = SLOT_S) -> DataFrame:
 __all__ = [
     "MatchRun", "flagship_run", "matched_fixes", "road_speeds", "map_match_fixes", "slot_of",
 ]
+
+
+def matched_with_offsets(run: MatchRun) -> DataFrame:
+    """Matched fixes with the distance along the chosen edge (from the candidate)."""
+    offsets = run.nearest.select(*run.fix_key, "edge_id", "offset_m", "dist_m")
+    return run.matched_edges.join(offsets, [*run.fix_key, "edge_id"])
+
+
+def complete_routes_of(run: MatchRun) -> DataFrame:
+    from roadspeed.operators import routes as rt
+
+    dist = run.network.distances(run.cfg.max_route_m, run.distance_path)
+    return rt.complete_routes(matched_with_offsets(run), dist, run.network.graph, run.group_key, run.cfg)
+
+
+def complete_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per matched trajectory: the edge of each fix and every edge driven, in order."""
+    return complete_routes_of(flagship_run(spark, data_dir))
+
+
+def route_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matched route of each trajectory as a WKT line cut at its first and last fix."""
+    from roadspeed.operators import routes as rt
+
+    run = flagship_run(spark, data_dir)
+    routes = complete_routes_of(run)
+    return rt.route_geometry(routes, matched_with_offsets(run), run.network.segments, run.group_key)

@@ -54,7 +54,7 @@ class Network:
             .distinct()
             .collect()
         )
-        stamp = "|".join(sorted(f"{r[0]}:{r[1]}:{r[2]}" for r in files)) + f"|{max_route_m}"
+        stamp = "|".join(sorted(f"{r[0]}:{r[1]}:{r[2]}" for r in files)) + f"|{max_route_m}|with-last-edge"
         digest = hashlib.sha1(stamp.encode()).hexdigest()[:16]
         return f"{checkpoint_root(self.spark)}/network_distances/{digest}"
 
@@ -101,4 +101,4 @@ def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def network_distances(spark: SparkSession, data_dir: str, max_route_m: float = 5000.0) -> DataFrame:
     """Bounded shortest directed distances between road nodes."""
     prepare(spark)
-    return load_network(spark, data_dir).distances(max_route_m)
+    return load_network(spark, data_dir).distances(max_route_m).select("src", "dst", "dist_m")
