@@ -76,3 +76,43 @@ def nearest_edges(candidates: DataFrame, keys: list[str], k: int = 4) -> DataFra
     """Keep the k nearest candidates per fix (ties to the smaller edge id), ranked from 1."""
     w = Window.partitionBy(*keys).orderBy("dist_m", "edge_id")
     return candidates.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+
+
+def cell_segment_lists(segments: DataFrame, cfg: MatchConfig = MatchConfig()) -> DataFrame:
+    """Per grid cell, the segments a fix in that cell may lie within ``radius_m`` of.
+
+    One row per (cx, cy) with an array of segments: a fix joins exactly one
+    row, so its nearest edge is found with array functions and no grouping,
+    which keeps a streaming snap stateless.  A cell's list is bounded by the
+    road density, not by the data volume.
+    """
+    cells = segment_cells(segments.select("edge_id", "x1", "y1", "x2", "y2"), cfg.radius_m, cfg.cell_m)
+    return cells.groupBy("cx", "cy").agg(
+        F.collect_list(F.struct("edge_id", "x1", "y1", "x2", "y2")).alias("segs")
+    )
+
+
+def nearest_edge_by_cell(points: DataFrame, cell_lists: DataFrame, cfg: MatchConfig = MatchConfig(),
+                         n_cells: int | None = None) -> DataFrame:
+    """Add edge_id and dist_m of the nearest segment within ``radius_m`` (ties to the smaller
+    edge id); points with none are dropped.  ``points`` carries x, y."""
+    side = cell_lists
+    if n_cells is not None and n_cells <= cfg.broadcast_rows:
+        side = F.broadcast(cell_lists)
+    keyed = points.withColumn("cx", F.floor(F.col("x") / cfg.cell_m).cast("long")).withColumn(
+        "cy", F.floor(F.col("y") / cfg.cell_m).cast("long")
+    )
+
+    def dist(s):
+        _, qx, qy = closest_on_segment(F.col("x"), F.col("y"), s["x1"], s["y1"], s["x2"], s["y2"])
+        return F.struct(hypot(F.col("x") - qx, F.col("y") - qy).alias("d"), s["edge_id"].alias("e"))
+
+    best = F.array_min(F.filter(F.transform("segs", dist), lambda c: c["d"] <= cfg.radius_m))
+    return (
+        keyed.join(side, ["cx", "cy"])
+        .withColumn("_near", best)
+        .filter(F.col("_near").isNotNull())
+        .withColumn("edge_id", F.col("_near.e"))
+        .withColumn("dist_m", F.col("_near.d"))
+        .drop("cx", "cy", "segs", "_near")
+    )
