@@ -94,6 +94,14 @@ def score_transitions(steps: DataFrame, cands: DataFrame, graph: DataFrame, dist
     )
 
 
+def _slots(steps: np.ndarray, counts: np.ndarray, edges: np.ndarray, point_idx: np.ndarray, edge_id: np.ndarray):
+    """Step and candidate slot of each (point_idx, edge_id); -1 where it is not a candidate."""
+    at = np.minimum(np.searchsorted(steps, point_idx), len(steps) - 1)
+    hits = (edges[at] == edge_id[:, None]) & (np.arange(edges.shape[1])[None, :] < counts[at][:, None])
+    found = (steps[at] == point_idx) & hits.any(axis=1)
+    return np.where(found, at, -1), np.where(found, hits.argmax(axis=1), -1)
+
+
 def _best_path(cands: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame | None:
     """Least-cost path over one trajectory; None when no path exists.
 
@@ -102,36 +110,32 @@ def _best_path(cands: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame | None:
     """
     if cands["edge_id"].isna().any():
         return None
-    cands = cands.sort_values(["point_idx", "edge_id"], kind="mergesort")
-    steps = np.unique(cands["point_idx"].to_numpy())
-    n = len(steps)
-    step_of = {int(p): i for i, p in enumerate(steps)}
-    slot = cands.groupby("point_idx").cumcount().to_numpy()
-    k = int(slot.max()) + 1
-    step_idx = np.fromiter((step_of[int(p)] for p in cands["point_idx"]), dtype=np.int64, count=len(cands))
+    pidx = cands["point_idx"].to_numpy(dtype=np.int64)
+    eid = cands["edge_id"].to_numpy(dtype=np.int64)
+    order = np.lexsort((eid, pidx))
+    pidx, eid = pidx[order], eid[order]
+    steps, step_idx, counts = np.unique(pidx, return_inverse=True, return_counts=True)
+    n, k = len(steps), int(counts.max())
+    slot = np.arange(len(pidx)) - (np.cumsum(counts) - counts)[step_idx]
     obs = np.full((n, k), np.inf)
     edges = np.full((n, k), -1, dtype=np.int64)
-    obs[step_idx, slot] = cands["obs_cost"].to_numpy(dtype=np.float64)
-    edges[step_idx, slot] = cands["edge_id"].to_numpy(dtype=np.int64)
+    obs[step_idx, slot] = cands["obs_cost"].to_numpy(dtype=np.float64)[order]
+    edges[step_idx, slot] = eid
     trans = np.full((max(n - 1, 0), k, k), np.inf)
     if n > 1 and len(moves):
-        slot_of = {(int(p), int(e)): s for p, e, s in zip(cands["point_idx"], cands["edge_id"], slot)}
-        a_step = np.fromiter((step_of.get(int(p), -1) for p in moves["a_idx"]), dtype=np.int64, count=len(moves))
-        b_step = np.fromiter((step_of.get(int(p), -1) for p in moves["b_idx"]), dtype=np.int64, count=len(moves))
-        a_slot = np.fromiter((slot_of.get((int(p), int(e)), -1) for p, e in zip(moves["a_idx"], moves["a_edge"])),
-                             dtype=np.int64, count=len(moves))
-        b_slot = np.fromiter((slot_of.get((int(p), int(e)), -1) for p, e in zip(moves["b_idx"], moves["b_edge"])),
-                             dtype=np.int64, count=len(moves))
+        a_step, a_slot = _slots(steps, counts, edges, moves["a_idx"].to_numpy(dtype=np.int64),
+                                moves["a_edge"].to_numpy(dtype=np.int64))
+        b_step, b_slot = _slots(steps, counts, edges, moves["b_idx"].to_numpy(dtype=np.int64),
+                                moves["b_edge"].to_numpy(dtype=np.int64))
         ok = (a_step >= 0) & (b_step == a_step + 1) & (a_slot >= 0) & (b_slot >= 0)
         trans[a_step[ok], a_slot[ok], b_slot[ok]] = moves["trans_cost"].to_numpy(dtype=np.float64)[ok]
     beta = np.empty((n, k))
     succ = np.zeros((max(n - 1, 0), k), dtype=np.int64)
     beta[n - 1] = obs[n - 1]
     for i in range(n - 2, -1, -1):
-        total = trans[i] + beta[i + 1][None, :]
-        best = np.argmin(total, axis=1)  # first minimum = smallest next edge id
-        succ[i] = best
-        beta[i] = obs[i] + total[np.arange(k), best]
+        total = trans[i] + beta[i + 1]
+        succ[i] = total.argmin(axis=1)  # first minimum = smallest next edge id
+        beta[i] = obs[i] + total.min(axis=1)
     start = int(np.argmin(beta[0]))
     if not np.isfinite(beta[0][start]):
         return None
@@ -142,28 +146,40 @@ def _best_path(cands: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame | None:
     return pd.DataFrame({"point_idx": steps.astype(np.int32), "edge_id": edges[np.arange(n), path]})
 
 
-def best_paths(cands: DataFrame, moves: DataFrame, keys: list[str], key_types: list[T.DataType]) -> DataFrame:
+def best_paths(cands: DataFrame, moves: DataFrame, keys: list[str], key_types: list[T.DataType],
+               groups_per_partition: int = 8) -> DataFrame:
     """One chosen edge per fix of each trajectory that has a feasible path.
 
     ``cands`` has keys, point_idx, edge_id (null where a fix has none) and
-    obs_cost; ``moves`` has keys and the feasible scored moves.
+    obs_cost; ``moves`` has keys and the feasible scored moves.  Trajectories
+    are hashed into ``groups_per_partition`` buckets per shuffle partition and
+    each Python call folds every trajectory of one bucket, so the per-call
+    cost is paid per bucket, not per trajectory, and a bucket stays a small
+    share of a partition however many partitions the session uses.
     """
     out_schema = T.StructType(
         [T.StructField(k, t) for k, t in zip(keys, key_types)]
         + [T.StructField("point_idx", T.IntegerType()), T.StructField("edge_id", T.LongType())]
     )
-
-    def solve(key, c: pd.DataFrame, m: pd.DataFrame) -> pd.DataFrame:
-        if c.empty:
-            return pd.DataFrame(columns=out_schema.fieldNames())
-        res = _best_path(c, m)
-        if res is None:
-            return pd.DataFrame(columns=out_schema.fieldNames())
-        for name, value in zip(keys, key):
-            res.insert(len(res.columns) - 2, name, value)
-        return res[out_schema.fieldNames()]
-
+    names = out_schema.fieldNames()
+
+    def solve(_bucket, c: pd.DataFrame, m: pd.DataFrame) -> pd.DataFrame:
+        move_groups = {k if isinstance(k, tuple) else (k,): g for k, g in m.groupby(keys, sort=False)} if len(m) else {}
+        empty_moves = m.iloc[0:0]
+        out = []
+        for key, group in c.groupby(keys, sort=False):
+            key = key if isinstance(key, tuple) else (key,)
+            res = _best_path(group, move_groups.get(key, empty_moves))
+            if res is None:
+                continue
+            for name, value in zip(keys, key):
+                res.insert(len(res.columns) - 2, name, value)
+            out.append(res[names])
+        return pd.concat(out, ignore_index=True) if out else pd.DataFrame(columns=names)
+
+    n_buckets = int(cands.sparkSession.conf.get("spark.sql.shuffle.partitions")) * groups_per_partition
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).alias("_bucket")
     fresh = [F.col(k).alias(k) for k in keys]  # new attributes: both sides share lineage
-    c = cands.select(*fresh, "point_idx", "edge_id", "obs_cost")
-    m = moves.filter("feasible").select(*fresh, "a_idx", "a_edge", "b_idx", "b_edge", "trans_cost")
-    return c.groupBy(*keys).cogroup(m.groupBy(*keys)).applyInPandas(solve, out_schema)
+    c = cands.select(bucket, *fresh, "point_idx", "edge_id", "obs_cost")
+    m = moves.filter("feasible").select(bucket, *fresh, "a_idx", "a_edge", "b_idx", "b_edge", "trans_cost")
+    return c.groupBy("_bucket").cogroup(m.groupBy("_bucket")).applyInPandas(solve, out_schema)
