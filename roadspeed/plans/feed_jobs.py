@@ -10,7 +10,7 @@ from roadspeed.operators import speeds as sp
 from roadspeed.operators import trajectories as tr
 from roadspeed.plans.matching_jobs import MatchRun, road_speeds_of
 from roadspeed.plans.network_jobs import Network, load_network
-from roadspeed.session import prepare
+from roadspeed.session import prepare, spread
 from roadspeed.sources import feed as fd
 from roadspeed.sources import results as rs
 from roadspeed.sources.tables import feed_lines, speed_lines
@@ -132,7 +132,8 @@ def speeds_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_match_run(lines: DataFrame, network: Network, tcfg: TrajectoryConfig = TrajectoryConfig(),
                    mcfg: MatchConfig = MatchConfig()) -> MatchRun:
-    fixes = fd.accepted_fixes(fd.parse_feed(lines))
+    # Parsed once and kept: the accept filter would otherwise re-split each line per checked field.
+    fixes = fd.accepted_fixes(fd.parse_feed(spread(lines)).persist())
     points = tr.trajectory_points(fixes, tcfg, keep_bucket=True)
     return MatchRun(points, network, mcfg)
 
@@ -153,7 +154,7 @@ def run_road_speeds_job(spark: SparkSession, lines_glob: str, network_path: str,
     speeds are written partitioned by UTC day, replacing the days produced.
     """
     prepare(spark)
-    lines = fd.read_lines(spark, lines_glob)
+    lines = spread(fd.read_lines(spark, lines_glob))
     parsed = fd.parse_feed(lines).persist()
     rs.write_quarantine(fd.rejected_lines(parsed), quarantine_path)
     points = tr.trajectory_points(fd.accepted_fixes(parsed), tcfg, keep_bucket=True)

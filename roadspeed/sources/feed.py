@@ -52,7 +52,8 @@ def _field(parts: Column, i: int) -> Column:
 
 
 def _fields(lines: DataFrame) -> DataFrame:
-    clean = F.regexp_replace(F.col("line"), r"\r\z", "")
+    line = F.col("line")
+    clean = F.when(line.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(line)
     return lines.withColumn("_clean", clean).withColumn("_f", F.split(F.col("_clean"), ",", -1))
 
 
@@ -88,10 +89,13 @@ def parse_feed(lines: DataFrame) -> DataFrame:
             typed.append(F.when(_field(f, i).rlike(INTEGER_RE), _field(f, i).try_cast("int")).alias(name))
         else:
             typed.append(_field(f, i).alias(name))
+    # Typed fields stay top-level columns: a conditional struct would be
+    # copied into every field extraction by the optimizer.  They are only
+    # read for accepted lines, which all have 14 fields.
     return d.select(
         "file_path",
         "line",
-        F.when(n == 14, F.struct(*typed)).alias("_fix"),
+        *[c.alias(f"_fix_{name}") for c, (name, _) in zip(typed, FEED_FIELDS)],
         source_day(F.col("file_path")).alias("source_day"),
         reason.alias("reject_reason"),
     )
@@ -99,7 +103,9 @@ def parse_feed(lines: DataFrame) -> DataFrame:
 
 def accepted_fixes(parsed: DataFrame) -> DataFrame:
     """Well-formed lines as typed fixes labelled with their source day."""
-    return parsed.filter(F.col("reject_reason").isNull()).select("_fix.*", "source_day")
+    return parsed.filter(F.col("reject_reason").isNull()).select(
+        *[F.col(f"_fix_{name}").alias(name) for name, _ in FEED_FIELDS], "source_day"
+    )
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
