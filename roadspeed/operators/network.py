@@ -141,24 +141,22 @@ def vertex_count(edges: DataFrame) -> DataFrame:
     return nodes.agg(F.count_distinct("n").alias("n_vertices"))
 
 
-def weak_components(usable: DataFrame, max_rounds: int = 100) -> DataFrame:
+def weak_components(usable: DataFrame) -> DataFrame:
     """Weakly connected components by alternating large-star and small-star steps.
 
-    Converges in a logarithmic number of rounds (Kiveris et al., 2014); each
-    round is a few joins and aggregations over the edge list, checkpointed to
-    keep the plan short.  Returns node_id, component_id (the least node id).
+    Converges in a logarithmic number of rounds (Kiveris et al., 2014) and runs
+    until a round changes nothing; each round is a few joins and aggregations
+    over the edge list, checkpointed to keep the plan short.  Returns node_id,
+    component_id (the least node id).
     """
     pairs = usable.select(F.col("source").alias("a"), F.col("target").alias("b")).filter(F.col("a") != F.col("b"))
     # Undirected edge set, each edge stored once as (hi, lo).
     und = pairs.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct()
     und = cut_lineage(und)
-    for _ in range(max_rounds):
-        after_large = cut_lineage(_large_star(und))
-        after_small = cut_lineage(_small_star(after_large))
-        changed = after_small.exceptAll(und).limit(1).count() + und.exceptAll(after_small).limit(1).count()
-        und = after_small
-        if changed == 0:
-            break
+    before, now = None, _edge_set_digest(und)
+    while now != before:
+        und = cut_lineage(_small_star(cut_lineage(_large_star(und))))
+        before, now = now, _edge_set_digest(und)
     nodes = usable.select(F.explode(F.array("source", "target")).alias("node_id")).distinct()
     star = und.groupBy(F.col("hi").alias("node_id")).agg(F.min("lo").alias("_m"))
     return nodes.join(star, "node_id", "left").select(
@@ -166,6 +164,12 @@ def weak_components(usable: DataFrame, max_rounds: int = 100) -> DataFrame:
     )
 
 
+def _edge_set_digest(und: DataFrame) -> tuple:
+    """Equal for equal sets of distinct edges, whatever their order."""
+    edge = F.xxhash64("hi", "lo")
+    return tuple(und.agg(F.count(F.lit(1)), F.bit_xor(edge), F.sum(edge.cast("decimal(38,0)"))).first())
+
+
 def _both_ways(und: DataFrame) -> DataFrame:
     return und.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         und.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
