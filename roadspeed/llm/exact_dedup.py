@@ -35,9 +35,8 @@ def index_duplicates(docs: DataFrame, capacity: int = 100_000) -> DataFrame:
     shared files: pages hold the rows with a 64-bit key of their text, and a
     directory of key prefixes assigns keys to buckets, doubling while a bucket
     is overfull.  The owner of a bucket chains the different texts that meet
-    under one key, comparing whole texts; only texts whose key occurs again are
-    read for that.  Copies are merged before they are shuffled, so a text that
-    fills a third of the table burdens no task.
+    under one key, comparing whole texts.  Copies are merged before they are
+    shuffled, so a text that fills a third of the table burdens no task.
 
     ``docs`` needs doc_id and text; all columns return in the struct ``row``.
     Beside it: text_sha256, keep_id (least doc_id of the group; null only if
@@ -49,15 +48,14 @@ def index_duplicates(docs: DataFrame, capacity: int = 100_000) -> DataFrame:
         docs.select(F.struct("*").alias("row"), F.sha2(text, 256).alias("text_sha256"), F.xxhash64(text).alias("key"),
                     F.monotonically_increasing_id().alias("uid")),
         "text-index")
-    keys = stage(pages.groupBy("key").count(), "text-keys")
-    depth = _directory_depth(keys, capacity)
+    depth = _directory_depth(pages.select("key").distinct(), capacity)
     bucket = F.shiftrightunsigned("key", 64 - depth) if depth else F.lit(0).cast("long")
-    met_again = pages.join(keys.filter("count > 1").select("key"), "key", "left_semi")
     first = F.min(F.struct(F.col("row.doc_id").isNull(), F.col("row.doc_id").alias("doc_id"), "uid"))
     chains = (
-        met_again.withColumn("text", F.regexp_replace(F.coalesce("row.text", F.lit("")), SPACE + "+", " "))
+        pages.withColumn("text", F.regexp_replace(F.coalesce("row.text", F.lit("")), SPACE + "+", " "))
         .groupBy("key", "text_sha256", "text")
         .agg(first.alias("first"), F.count(F.lit(1)).alias("group_size"))
+        .filter("group_size > 1")
         .select(bucket.alias("bucket"), "key", "text_sha256", "first", "group_size")
     )
     chains = stage(chains.repartition(2**depth, "bucket").sortWithinPartitions("key"), "text-chains")
