@@ -37,13 +37,14 @@ def slice_of(draw: str, rows: int, rows_per_slice: int = 200_000) -> Column:
     return F.shiftright(draw, 62 - bits)
 
 
-def running_total(df: DataFrame, group: str, draw: str, value: str, rows: int) -> DataFrame:
+def running_total(df: DataFrame, group: str, draw: str, value: str, rows: int, ties: bool = True) -> DataFrame:
     """Add ``running``: the sum of ``value`` over the rows of ``group`` whose
     ``draw`` is not larger, and ``group_total``.
 
     A group may hold most rows.  Each is cut into slices by its draw; a window
     sums inside a slice, and a small table of slice totals gives the rest.
-    Equal draws share one running total; a null group is a group.
+    Equal draws share one running total, or with ``ties`` off come one after
+    the other; a null group is a group.
     """
     df = df.withColumn("_slice", slice_of(draw, rows))
     ordered = Window.partitionBy("_group").orderBy("_in_slice")
@@ -55,6 +56,7 @@ def running_total(df: DataFrame, group: str, draw: str, value: str, rows: int) -
         .drop("_sum")
     )
     inside = Window.partitionBy(group, "_slice").orderBy(draw)
+    inside = inside if ties else inside.rowsBetween(Window.unboundedPreceding, 0)
     return (
         df.withColumn("_inside", F.sum(value).over(inside))
         .join(before, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_slice") == F.col("_in_slice")))

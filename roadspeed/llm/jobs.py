@@ -7,13 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadspeed.llm import exact_dedup, mixing, pieces, quality, simhash
+from roadspeed.llm import exact_dedup, extraction, mixing, pieces, quality, sharding, simhash, toxicity, urls
 
 #: Weights of the sources, in code point order, repeating.
 MIX_CYCLE = (5.0, 2.0, 1.0)
 #: The SentencePiece vocabulary, in the folder that TOKENIZER_DIR names.
 PIECE_MODEL = "piece_bpe_32k.model"
 
+#: Which urls to allow or block whatever the model says: host and start of the path.
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+#: Shards of the corpus, shards to a rack and racks to a region.
+SHARDS, PER_RACK, RACKS = 40, 5, 2
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -52,3 +57,30 @@ def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of each document, checked by decoding them."""
     docs = _documents(spark, data_dir).select("doc_id", "text")
     return pieces.encoded(docs, piece_model()).select("row.doc_id", "n_tokens", "tokens", "exact")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's url is allowed, and the rule that says so."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url")
+    return urls.judge_urls(pages, URL_RULES, urls.train(spark)).select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of each document, and its shard once one more is added."""
+    tree = sharding.even_tree(SHARDS, RACKS, PER_RACK)
+    placed = sharding.place_documents(_documents(spark, data_dir), tree, sharding.with_own_region(tree, SHARDS))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from four fifths of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").filter(~held_out).select("doc_id", "toxic")
+    scored = toxicity.score_toxicity(_documents(spark, data_dir).select("doc_id", "text"), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", "html")
+    return extraction.extract(pages).select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))

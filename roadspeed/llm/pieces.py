@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 from array import array
-from functools import lru_cache
+from itertools import chain
+from operator import itemgetter
+from zlib import crc32
 
 import ahocorasick
 import pyarrow as pa
@@ -15,7 +17,7 @@ from sentencepiece import SentencePieceProcessor
 from roadspeed.session import ship_package
 
 #: Encoded words that a task remembers, and the longest that it does.
-REMEMBERED, REMEMBERED_CHARS = 100_000, 64
+REMEMBERED, REMEMBERED_CHARS = 300_000, 64
 #: A character without a piece scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
 
@@ -53,42 +55,39 @@ class PieceCodec:
     def __init__(self, vocabulary: Vocabulary):
         self.byte_ids = vocabulary.byte_ids
         self.single = {p for p, _, _ in vocabulary.pieces if len(p) == 1}
-        self.unknown = min(s for _, _, s in vocabulary.pieces) - UNKNOWN_PENALTY
+        # (length, id, score) of the step over a character without a piece
+        self.gap = (1, -1, min(s for _, _, s in vocabulary.pieces) - UNKNOWN_PENALTY)
         self.automaton = ahocorasick.Automaton()
         for piece, i, score in vocabulary.pieces:
             self.automaton.add_word(piece, (len(piece), i, score))
         self.automaton.make_automaton()
         self.bytes_of = {i: p.encode() for p, i, _ in vocabulary.pieces} | {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
-        # If no piece goes on after a word's end, the best path of a text is that of its words, one after the other.
-        whole = any(re.search("[^ ] ", p) for p, _, _ in vocabulary.pieces)
-        self.words = (lambda text: [text]) if whole else re.compile(" *[^ ]+| +").findall
+        # If no piece goes on after a word's or line's end, the best path of a text is that of its words, one after the other.
+        whole = any(re.search("[^ ] |\n", p) for p, _, _ in vocabulary.pieces)
+        self.words = (lambda text: [text]) if whole else re.compile(r" *[^ \n]+| +|\n+").findall
         self.known: dict[str, tuple[int, ...]] = {}
 
     def best_path(self, text: str) -> tuple[int, ...]:
         """One pass over ``text``: the automaton reports, by its output links,
         every piece that ends at a position, and each relaxes the best score."""
         n = len(text)
-        score, step = [0.0] + [float("-inf")] * n, [(0, -1)] * (n + 1)
-        done = 0  # characters whose fallback has been relaxed
-
-        def fall_back(to: int) -> None:
-            for at in range(done, to):
-                if text[at] not in self.single and score[at] + self.unknown > score[at + 1]:
-                    score[at + 1], step[at + 1] = score[at] + self.unknown, (1, -1)
-
-        for last, (size, i, gain) in self.automaton.iter(text):
-            end = last + 1
-            if done < end:
-                fall_back(end)
-                done = end
-            now = score[end - size] + gain
-            if now > score[end]:
-                score[end], step[end] = now, (size, i)
-        fall_back(n)
+        found = self.automaton.iter(text)
+        if not self.single.issuperset(text):
+            gaps = [(at, self.gap) for at, c in enumerate(text) if c not in self.single]
+            found = sorted(chain(gaps, found), key=itemgetter(0))
+        score, step = [0.0] + [float("-inf")] * n, [self.gap] * (n + 1)
+        for last, piece in found:
+            size, _, gain = piece
+            now = score[last + 1 - size] + gain
+            if now > score[last + 1]:
+                score[last + 1], step[last + 1] = now, piece
         ids, at = [], n
         while at:
-            size, i = step[at]
-            ids += [i] if i >= 0 else [self.byte_ids[b] for b in reversed(text[at - 1].encode())]
+            size, i, _ = step[at]
+            if i >= 0:
+                ids.append(i)
+            else:
+                ids += [self.byte_ids[b] for b in reversed(text[at - 1].encode())]
             at -= size
         return tuple(reversed(ids))
 
@@ -109,9 +108,15 @@ class PieceCodec:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode()[1:]
 
 
-@lru_cache(maxsize=2)
-def _codec(model_key: str, broadcast) -> PieceCodec:
-    return PieceCodec(broadcast.value)
+_CODECS: dict[int, PieceCodec] = {}
+
+
+def _codec(key: int, sent) -> PieceCodec:
+    """The codec of this Python worker, which serves one task after the other."""
+    if key not in _CODECS:
+        _CODECS.clear()
+        _CODECS[key] = PieceCodec(sent.value)
+    return _CODECS[key]
 
 
 def encoder_and_decoder(spark: SparkSession, model_file: str):
@@ -123,11 +128,13 @@ def encoder_and_decoder(spark: SparkSession, model_file: str):
     back as it was.
     """
     ship_package(spark)
-    sent = spark.sparkContext.broadcast(Vocabulary.read(model_file))
+    vocabulary = Vocabulary.read(model_file)
+    key = crc32(repr((vocabulary.pieces, vocabulary.byte_ids)).encode())
+    sent = spark.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        codec, ids, ends, null = _codec(model_file, sent), array("i"), [0], []
+        codec, ids, ends, null = _codec(key, sent), array("i"), [0], []
         for text in texts:
             text = text.as_py()
             null.append(text is None)
@@ -138,8 +145,8 @@ def encoder_and_decoder(spark: SparkSession, model_file: str):
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        codec = _codec(model_file, sent)
-        return pa.array([None if ids is None else codec.decode(ids) for ids in rows.to_pylist()], pa.string())
+        codec = _codec(key, sent)  # row by row, as Python's numbers take much more room than Arrow's
+        return pa.array((None if ids is None else codec.decode(ids) for ids in (r.as_py() for r in rows)), pa.string())
 
     return encode, decode
 
