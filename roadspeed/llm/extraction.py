@@ -9,6 +9,7 @@ from collections import Counter
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from roadspeed.llm.common import stage
 from roadspeed.llm.urls import host_and_path
@@ -51,55 +52,61 @@ def plain(text: str) -> str:
     return SPACE.sub(" ", entities.unescape(text)).strip(" ")
 
 
+def key(token: str) -> int:
+    """Tokens travel as 64-bit hashes, as texts between tags can be long."""
+    return xxh64_intdigest(token) - (1 << 63)
+
+
 def _occurrences(batches):
     """For each page, how often it has each token: host, page, token, partner, n.
-    ``partner`` is the closing tag that a token needs, if it opens an element."""
+    ``partner`` is the closing tag that an opening tag needs, 0 for texts and
+    null for closing tags."""
     for batch in batches:
         rows = []
         for host, page, source in zip(*(c.to_pylist() for c in batch.columns)):
-            seen = Counter((f"={plain(t)}" if kind == "text" else t, f"</{name}>" if kind == "start" else "")
+            seen = Counter((f"={plain(t)}", 0) if kind == "text" else (t, f"</{name}>" if kind == "start" else None)
                            for kind, t, name in tokens(source or "") if kind != "text" or t.strip())
-            rows += [(host, page, t, partner, n) for (t, partner), n in seen.items()]
+            rows += [(host, page, key(t), key(partner) if partner else partner, n) for (t, partner), n in seen.items()]
         names = ["host", "page", "token", "partner", "n"]
-        types = [pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64()]
+        types = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 5, types)], names=names)
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.9) -> DataFrame:
-    """The template of each host: host, frames and fixed texts.
+    """The template of each host: host, frames and fixed texts, as `key`s.
 
     Tokens that occur equally often on every page of a host have one occurrence
     vector and form an equivalence class.  Vectors are compared by a hash that
-    adds up over the pages, so no vector is gathered.  Classes found on most
-    pages make the template.  A class is a valid frame when it holds an opening
-    tag with its closing tag, so that it nests; texts in such classes are fixed.
-    What lies between is a slot.  A host has few such tokens, as each must be on
-    most of its pages; hosts of fewer than ``min_pages`` pages have no template.
-
-    ``pages`` has host, page (a number for the page's content) and html; equal
-    pages count once.
+    adds up over the pages, so no vector is gathered; a repeated page counts as
+    often for each of its tokens.  Classes found on most pages make the
+    template.  A class is a valid frame when it holds an opening tag with its
+    closing tag, so that it nests; texts in such classes are fixed.  What lies
+    between is a slot.  A host has few such tokens, as each must be on most of
+    its pages; hosts of fewer than ``min_pages`` different pages have no
+    template.
+
+    ``pages`` has host, page (a number for the page's content) and html.
     """
-    pages = pages.dropDuplicates(["host", "page"])
-    total = pages.groupBy("host").agg(F.count(F.lit(1)).alias("of")).filter(F.col("of") >= min_pages)
-    found = pages.select("host", "page", "html").mapInArrow(_occurrences, "host string, page long, token string, partner string, n long")
-    vectors = found.groupBy("host", F.xxhash64("token").alias("token_key")).agg(
-        F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count(F.lit(1)).alias("pages"), F.max("n").alias("most"),
-        F.first("token").alias("token"), F.first("partner").alias("partner"))
+    total = pages.groupBy("host", "page").agg(F.count(F.lit(1)).alias("times")).groupBy("host").agg(
+        F.sum("times").alias("of"), F.count(F.lit(1)).alias("different")).filter(F.col("different") >= min_pages)
+    found = pages.select("host", "page", "html").mapInArrow(_occurrences, "host string, page long, token long, partner long, n long")
+    vectors = found.groupBy("host", "token", "partner").agg(
+        F.sum(F.xxhash64("page", "n").cast("decimal(20,0)")).alias("vector"), F.count(F.lit(1)).alias("pages"), F.max("n").alias("most"))
     common = vectors.join(total, "host").filter(F.col("pages") >= min_share * F.col("of"))
     classes = common.groupBy("host", "vector", "pages").agg(F.collect_list(F.struct("token", "partner", "most")).alias("members"))
-    names = F.transform("members", lambda m: m["token"])
-    nested = F.filter("members", lambda m: (m["partner"] != "") & F.array_contains(names, m["partner"]))
-    fixed = F.filter("members", lambda m: F.startswith(m["token"], F.lit("=")) & (m["most"] == 1))
-    return classes.groupBy("host").agg(
-        F.flatten(F.collect_list(F.transform(nested, lambda m: m["token"]))).alias("frames"),
-        F.flatten(F.collect_list(F.transform(fixed, lambda m: F.substring(m["token"], F.lit(2), F.length(m["token"]))))).alias("fixed"))
+    keys = F.transform("members", lambda m: m["token"])
+    nested = F.filter("members", lambda m: F.coalesce(F.array_contains(keys, m["partner"]), F.lit(False)))
+    fixed = F.filter("members", lambda m: F.coalesce(m["partner"] == 0, F.lit(False)) & (m["most"] == 1))
+    return classes.groupBy("host").agg(*[
+        F.flatten(F.collect_list(F.transform(part, lambda m: m["token"]))).alias(name)
+        for name, part in (("frames", nested), ("fixed", fixed))])
 
 
 def _is_chrome(token: str, name: str) -> bool:
     return name in CHROME or not CHROME_WORDS.isdisjoint(re.split(r"[^a-z]+", token.partition(" ")[2].lower()))
 
 
-def main_text(page: str, frames: set[str], fixed: set[str]) -> str:
+def main_text(page: str, frames: set[int], fixed: set[int]) -> str:
     """Text of the slots that hold the page's content, one block to a line.
 
     If the page has a content element (one that frames the host's pages, if
@@ -108,7 +115,7 @@ def main_text(page: str, frames: set[str], fixed: set[str]) -> str:
     """
     parts = list(tokens(page))
     content = {t for kind, t, name in parts if kind == "start" and (name in CONTENT or "role=main" in t) and not _is_chrome(t, name)}
-    content = content & frames or content
+    content = {t for t in content if key(t) in frames} or content
     blocks, line = [], []
     inside = depth = 0  # open content elements; open elements of the chrome's name
     chrome = ""
@@ -116,7 +123,7 @@ def main_text(page: str, frames: set[str], fixed: set[str]) -> str:
 
     def end_block() -> None:
         text = plain("".join(line))
-        if text and (content or text not in fixed):
+        if text and (content or key(f"={text}") not in fixed):
             blocks.append(text)
         line.clear()
 
@@ -157,7 +164,7 @@ def extract(pages: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def text_of(html: pa.Array, frames: pa.Array, fixed: pa.Array) -> pa.Array:
-        def as_set(x) -> set[str]:
+        def as_set(x) -> set[int]:
             return set(x.as_py() or ())
 
         return pa.array([main_text(h.as_py() or "", as_set(a), as_set(b)) for h, a, b in zip(html, frames, fixed)], pa.string())

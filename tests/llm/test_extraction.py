@@ -34,5 +34,6 @@ def test_texts(spark):
 def test_template(spark):
     rows = [("h", i, PAGE.format(n=i)) for i in range(5)] + [("few", 1, PAGE)]
     (r,) = extraction.deduce_templates(spark.createDataFrame(rows, "host string, page long, html string")).collect()
-    assert r.host == "h" and {"<article >", "<nav >", "<footer >"} <= set(r.frames) and "<b >" not in r.frames
-    assert "© h" in r.fixed and "Head 1" not in r.fixed
+    key = extraction.key
+    assert r.host == "h" and {key(t) for t in ("<article >", "<nav >", "<footer >")} <= set(r.frames) and key("<b >") not in r.frames
+    assert key("=© h") in r.fixed and key("=Head 1") not in r.fixed
