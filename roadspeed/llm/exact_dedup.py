@@ -43,6 +43,11 @@ def index_duplicates(docs: DataFrame, capacity: int = 100_000) -> DataFrame:
     all are), group_size and kept (true for exactly one row of each group, also
     where whole rows repeat).  Null text counts as empty text.
     """
+    return _grouped(docs, capacity)[1].select("row", "text_sha256", "keep_id", "group_size", "kept")
+
+
+def _grouped(docs: DataFrame, capacity: int) -> tuple[DataFrame, DataFrame]:
+    """The index's pages, and their rows with their groups."""
     text = normalized("text")
     pages = stage(
         docs.select(F.struct("*").alias("row"), F.sha2(text, 256).alias("text_sha256"), F.xxhash64(text).alias("key"),
@@ -59,14 +64,17 @@ def index_duplicates(docs: DataFrame, capacity: int = 100_000) -> DataFrame:
         .select(bucket.alias("bucket"), "key", "text_sha256", "first", "group_size")
     )
     chains = stage(chains.repartition(2**depth, "bucket").sortWithinPartitions("key"), "text-chains")
-    return pages.join(chains, ["key", "text_sha256"], "left").select(
-        "row", "text_sha256",
+    grouped = pages.join(chains, ["key", "text_sha256"], "left").select(
+        "uid", "row", "text_sha256",
         F.when(F.col("first").isNull(), F.col("row.doc_id")).otherwise(F.col("first.doc_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
         F.coalesce(F.col("first.uid") == F.col("uid"), F.lit(True)).alias("kept"),
     )
+    return pages, grouped
 
 
-def without_duplicates(docs: DataFrame, **options) -> DataFrame:
+def without_duplicates(docs: DataFrame, capacity: int = 100_000) -> DataFrame:
     """The rows of ``docs`` that stay: one for each different text."""
-    return index_duplicates(docs, **options).filter("kept").select("row.*")
+    pages, grouped = _grouped(docs, capacity)
+    extra = stage(grouped.filter(~F.col("kept")).select("uid"), "text-copies")
+    return pages.join(extra, "uid", "left_anti").select("row.*")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadspeed.llm.common import running_total, word_count
+from roadspeed.llm.common import running_total, stage, word_count
 from roadspeed.session import cut_lineage
 
 
@@ -42,9 +42,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_pas
     rows = docs.select(F.struct("*").alias("row"), F.col("source").alias("source"), word_count("text").alias("size"),
                        draw.alias("draw"))
     sizes = cut_lineage(rows.select("source", "size", "draw"))
-    by_source = cut_lineage(_targets(sizes, weights, share, max_passes))
+    by_source = stage(_targets(sizes, weights, share, max_passes), "source-targets")
     last = _last_taken(sizes, by_source, max_passes)
-    facts = by_source.join(last, F.col("of").eqNullSafe(F.col("last_of")), "left").drop("last_of", "weight")
+    facts = stage(by_source.join(last, F.col("of").eqNullSafe(F.col("last_of")), "left").drop("last_of", "weight"), "source-cuts")
     whole = F.coalesce("last_pass", F.lit(0))
     partly = F.coalesce(F.col("draw") <= F.col("last_draw"), F.lit(False)).cast("int")
     return rows.join(facts, F.col("source").eqNullSafe(F.col("of")), "left").select(

@@ -95,8 +95,8 @@ def judge_quality(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.
     have no words and fail.  A null source is a source.  Repeated rows get
     equal verdicts.
     """
-    lost = frequent_line_words(docs, max_documents).select(
-        F.col("source").alias("of"), F.col("text_key").alias("lost_key"), "n_removed")
+    lost = stage(frequent_line_words(docs, max_documents).select(
+        F.col("source").alias("of"), F.col("text_key").alias("lost_key"), "n_removed"), "lost-words")
     judged = base_measures(docs).join(
         lost, (F.col("text_key") == F.col("lost_key")) & F.col("source").eqNullSafe(F.col("of")), "left")
     removed = F.coalesce("n_removed", F.lit(0)).cast("long")
