@@ -22,19 +22,21 @@ def _repeated_words(words: Column) -> Column:
     equal windows together; each repeated window then adds the words that the
     one before it has not covered.
     """
-    starts = F.sequence(F.lit(0), F.size(words) - 3)
-    windows = F.transform(starts, lambda i: F.struct(
-        F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("h"), i.alias("i")))
-
     def repeated(ordered: Column) -> Column:
         same = lambda x, k: F.coalesce(F.get(ordered, k)["h"] == x["h"], F.lit(False))
         return F.filter(ordered, lambda x, k: same(x, k - 1) | same(x, k + 1))
 
-    positions = F.sort_array(F.transform(_bound(F.sort_array(windows), repeated), lambda x: x["i"]))
-    nothing = F.struct(F.lit(0).alias("covered"), F.lit(-3).alias("last"))
-    covered = F.aggregate(positions, nothing, lambda a, i: F.struct(
-        (a["covered"] + F.least(F.lit(3), i - a["last"])).alias("covered"), i.alias("last")), lambda a: a["covered"])
-    return F.when(F.size(words) >= 4, covered).otherwise(0)
+    def covered(words: Column) -> Column:
+        windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.struct(
+            F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("h"), i.alias("i")))
+        positions = F.sort_array(F.transform(_bound(F.sort_array(windows), repeated), lambda x: x["i"]))
+        nothing = F.struct(F.lit(0).alias("covered"), F.lit(-3).alias("last"))
+        total = F.aggregate(positions, nothing, lambda a, i: F.struct(
+            (a["covered"] + F.least(F.lit(3), i - a["last"])).alias("covered"), i.alias("last")), lambda a: a["covered"])
+        return F.when(F.size(words) >= 4, total).otherwise(0)
+
+    # Bound, or a filter on the result would split the text anew for each word.
+    return _bound(words, covered)
 
 
 def base_measures(docs: DataFrame) -> DataFrame:
