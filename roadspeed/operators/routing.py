@@ -9,6 +9,8 @@ result can be written once and reused by later jobs.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -33,7 +35,7 @@ def _materialized(df: DataFrame) -> DataFrame:
     return df
 
 
-def network_distances(graph: DataFrame, max_route_m: float = 5000.0, max_rounds: int = 10_000,
+def network_distances(graph: DataFrame, max_route_m: float = 5000.0,
                       broadcast_rows: int = 5_000_000, checkpoint_every: int = 1) -> DataFrame:
     """Shortest directed distance between distinct nodes, where at most ``max_route_m``.
 
@@ -49,7 +51,7 @@ def network_distances(graph: DataFrame, max_route_m: float = 5000.0, max_rounds:
                     F.col("e").alias("last_edge"))
     )
     frontier = best
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):  # until a round improves nothing
         reach = (
             frontier.join(hop_side, frontier["dst"] == hop_side["u"])
             .select("src", F.col("v").alias("dst"), (F.col("dist_m") + F.col("w")).alias("dist_m"),
@@ -86,8 +88,7 @@ def network_distances(graph: DataFrame, max_route_m: float = 5000.0, max_rounds:
     return best
 
 
-def path_edges(pairs: DataFrame, dist: DataFrame, graph: DataFrame, keys: list[str],
-               max_rounds: int = 10_000) -> DataFrame:
+def path_edges(pairs: DataFrame, dist: DataFrame, graph: DataFrame, keys: list[str]) -> DataFrame:
     """Edges of the stored shortest path for each (keys, src, dst) row, with ``hop``
     counted back from dst (0 is the edge entering dst).
 
@@ -99,7 +100,7 @@ def path_edges(pairs: DataFrame, dist: DataFrame, graph: DataFrame, keys: list[s
     frontier = pairs.select(*keys, "src", F.col("dst").alias("_cur")).filter(F.col("src") != F.col("_cur"))
     frontier = frontier.withColumn("hop", F.lit(0))
     out = None
-    for _ in range(max_rounds):
+    while True:
         step = cut_lineage(frontier.join(lookup, ["src", "_cur"]).join(edge_src, "last_edge"))
         if step.isEmpty():
             break
