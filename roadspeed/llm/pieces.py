@@ -17,7 +17,7 @@ from sentencepiece import SentencePieceProcessor
 from roadspeed.session import ship_package
 
 #: Encoded words that a task remembers, and the longest that it does.
-REMEMBERED, REMEMBERED_CHARS = 300_000, 64
+REMEMBERED, REMEMBERED_CHARS = 500_000, 64
 #: A character without a piece scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
 
@@ -44,6 +44,21 @@ class Vocabulary:
         return cls(pieces, byte_ids)
 
 
+class EncodedWords(dict):
+    """Words with their ids as the bytes of 32-bit numbers, found when first asked for."""
+
+    def __init__(self, best_path):
+        self.best_path = best_path
+
+    def __missing__(self, word: str) -> bytes:
+        ids = array("i", self.best_path(word)).tobytes()
+        if len(word) <= REMEMBERED_CHARS:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class PieceCodec:
     """Best-scoring segmentation of a text into pieces.
 
@@ -65,7 +80,7 @@ class PieceCodec:
         # If no piece goes on after a word's or line's end, the best path of a text is that of its words, one after the other.
         whole = any(re.search("[^ ] |\n", p) for p, _, _ in vocabulary.pieces)
         self.words = (lambda text: [text]) if whole else re.compile(r" *[^ \n]+| +|\n+").findall
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known = EncodedWords(self.best_path)
 
     def best_path(self, text: str) -> tuple[int, ...]:
         """One pass over ``text``: the automaton reports, by its output links,
@@ -75,15 +90,16 @@ class PieceCodec:
         if not self.single.issuperset(text):
             gaps = [(at, self.gap) for at, c in enumerate(text) if c not in self.single]
             found = sorted(chain(gaps, found), key=itemgetter(0))
-        score, step = [0.0] + [float("-inf")] * n, [self.gap] * (n + 1)
+        # Both lists are indexed by a position's last character; -1, their last place, is the start of the text.
+        score, step = [float("-inf")] * n + [0.0], [self.gap] * n
         for last, piece in found:
             size, _, gain = piece
-            now = score[last + 1 - size] + gain
-            if now > score[last + 1]:
-                score[last + 1], step[last + 1] = now, piece
+            gain += score[last - size]
+            if gain > score[last]:
+                score[last], step[last] = gain, piece
         ids, at = [], n
         while at:
-            size, i, _ = step[at]
+            size, i, _ = step[at - 1]
             if i >= 0:
                 ids.append(i)
             else:
@@ -92,17 +108,7 @@ class PieceCodec:
         return tuple(reversed(ids))
 
     def encode(self, text: str) -> array:
-        ids, known = array("i"), self.known
-        for word in self.words(" " + text) if text else ():
-            found = known.get(word)
-            if found is None:
-                found = self.best_path(word)
-                if len(word) <= REMEMBERED_CHARS:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[word] = found
-            ids.extend(found)
-        return ids
+        return array("i", b"".join(map(self.known.__getitem__, self.words(" " + text)))) if text else array("i")
 
     def decode(self, ids) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode()[1:]
@@ -146,7 +152,8 @@ def encoder_and_decoder(spark: SparkSession, model_file: str):
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
         codec = _codec(key, sent)  # row by row, as Python's numbers take much more room than Arrow's
-        return pa.array((None if ids is None else codec.decode(ids) for ids in (r.as_py() for r in rows)), pa.string())
+        lists = (row.values.to_numpy().tolist() if row.is_valid else None for row in rows)
+        return pa.array((None if ids is None else codec.decode(ids) for ids in lists), pa.string())
 
     return encode, decode
 
