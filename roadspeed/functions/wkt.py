@@ -9,8 +9,8 @@ from roadspeed.functions.numbers import is_finite
 
 # One coordinate: plain decimal with an optional exponent.
 _NUM = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-_POINT = rf"\s*{_NUM}\s+{_NUM}\s*"
-LINESTRING_RE = rf"(?i)^\s*LINESTRING\s*\({_POINT}(?:,{_POINT})*\)\s*$"
+POINT_RE = rf"^\s*({_NUM})\s+({_NUM})\s*$"
+LINESTRING_RE = r"(?is)^\s*LINESTRING\s*\((.*)\)\s*$"
 EMPTY_RE = r"(?i)^\s*LINESTRING\s+EMPTY\s*$"
 
 
@@ -39,22 +39,20 @@ def linestring_wkt(points: DataFrame, keys: list[str], idx: str = "point_idx",
 
 
 def _coordinate_pairs(wkt: Column) -> Column:
-    body = F.regexp_extract(wkt, r"\(\s*(.*?)\s*\)\s*$", 1)
+    """Points of a LINESTRING; x and y are null where a point does not parse.
+    Each point is matched alone, so that a track may have any number of them."""
     return F.transform(
-        F.split(body, r"\s*,\s*"),
+        F.split(F.regexp_extract(wkt, LINESTRING_RE, 1), ","),
         lambda p: F.struct(
-            F.split(F.trim(p), r"\s+")[0].try_cast("double").alias("x"),
-            F.split(F.trim(p), r"\s+")[1].try_cast("double").alias("y"),
+            F.regexp_extract(p, POINT_RE, 1).try_cast("double").alias("x"),
+            F.regexp_extract(p, POINT_RE, 2).try_cast("double").alias("y"),
         ),
     )
 
 
 def parse_linestrings(tracks: DataFrame, id_col: str = "track_id", wkt_col: str = "wkt") -> DataFrame:
     """Add ``_pts``: the track's points, or null when the text does not parse."""
-    pairs = _coordinate_pairs(F.col(wkt_col))
-    parsed = tracks.withColumn(
-        "_pts", F.when(F.col(wkt_col).rlike(LINESTRING_RE), pairs)
-    )
+    parsed = tracks.withColumn("_pts", _coordinate_pairs(F.col(wkt_col)))
     ok = F.forall("_pts", lambda p: is_finite(p["x"]) & is_finite(p["y"]))
     return parsed.withColumn("_pts", F.when(ok, F.col("_pts")))
 

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadspeed.config import SLOT_S
-from roadspeed.functions.numbers import INTEGER_RE, decimal_or_null, is_finite
+from roadspeed.functions.numbers import INTEGER_RE, decimal_or_null, is_finite, plain_decimal
 from roadspeed.functions.timecols import slot_day, slot_of
 from roadspeed.schemas import SPEED_COLUMNS
 
 
-def edge_slot_speeds(matched: DataFrame, slot_s: int = SLOT_S) -> DataFrame:
-    """Mean reported speed and fix count per edge and slot (partial aggregation map-side)."""
-    return matched.groupBy("edge_id", slot_of(F.col("ts"), slot_s).alias("slot")).agg(
+def edge_slot_speeds(matched: DataFrame, slot_s: int = SLOT_S, *keys: str) -> DataFrame:
+    """Mean reported speed and fix count per edge, slot and further ``keys`` (partial aggregation map-side)."""
+    return matched.groupBy(*keys, "edge_id", slot_of(F.col("ts"), slot_s).alias("slot")).agg(
         F.avg("speed").alias("avg_speed"), F.count(F.lit(1)).alias("n_points")
     )
 
@@ -34,12 +34,10 @@ def upsert_speeds(old: DataFrame, batch: DataFrame) -> DataFrame:
 
 def speeds_to_text(speeds: DataFrame) -> DataFrame:
     """``((edge, slot), (mean, count))`` lines; the mean keeps a fractional part."""
-    mean = F.col("avg_speed").cast("string")
-    mean = F.when(mean.rlike(r"^-?[0-9]+$"), F.concat(mean, F.lit(".0"))).otherwise(mean)
     return speeds.select(
         F.concat(
             F.lit("(("), F.col("edge_id").cast("string"), F.lit(", "), F.col("slot").cast("string"),
-            F.lit("), ("), mean, F.lit(", "), F.col("n_points").cast("string"), F.lit("))"),
+            F.lit("), ("), plain_decimal(F.col("avg_speed")), F.lit(", "), F.col("n_points").cast("string"), F.lit("))"),
         ).alias("line")
     )
 

@@ -36,7 +36,9 @@ def with_time_gap(fixes: DataFrame, bucket_s: int = 3600) -> DataFrame:
     """Add ``gap_us``: microseconds since the vehicle's previous fix in fix order.
 
     Null for a vehicle's first fix, 0 for a repeat of the same time.  Also adds
-    the helper columns ``_t`` (epoch micros) and ``_b`` (time bucket).
+    the helper columns ``_t`` (epoch micros), ``_b`` (time bucket) and ``_rn``,
+    the fix's place in its bucket.  Later windows order by that place: a second
+    sort may put equal fixes in another order than the one the gaps come from.
     """
     df = fixes.withColumn("_t", F.unix_micros("ts")).withColumn("_b", time_bucket(F.col("ts"), bucket_s))
     last_in_bucket = df.groupBy("vehicle_id", "_b").agg(F.max("_t").alias("_last_t"))
@@ -48,6 +50,7 @@ def with_time_gap(fixes: DataFrame, bucket_s: int = 3600) -> DataFrame:
     return (
         df.join(prev_bucket, ["vehicle_id", "_b"])
         .withColumn("gap_us", F.col("_t") - F.coalesce(F.lag("_t").over(w), F.col("_prev_bucket_t")))
+        .withColumn("_rn", F.row_number().over(w))
         .drop("_prev_bucket_t")
     )
 
@@ -76,16 +79,15 @@ def split_trajectories(fixes: DataFrame, cfg: TrajectoryConfig = TrajectoryConfi
     """
     minp = int(cfg.min_points)
     base_cols = [c for c in fixes.columns]
-    order = _order_cols(fixes)
     d = with_time_gap(usable_for_trajectories(fixes), cfg.bucket_s).withColumn("_brk", _break_flag(cfg))
 
-    w = Window.partitionBy("vehicle_id", "_b").orderBy(*order)
+    w = Window.partitionBy("vehicle_id", "_b").orderBy("_rn")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # _run: trajectories started so far in this bucket; 0 marks rows that
     # continue a trajectory begun in an earlier bucket.
     d = d.withColumn("_run", F.sum("_brk").over(running))
     per_run = Window.partitionBy("vehicle_id", "_b", "_run")
-    d = d.withColumn("_rn_run", F.row_number().over(per_run.orderBy(*order))).withColumn(
+    d = d.withColumn("_rn_run", F.col("_rn") - F.min("_rn").over(per_run) + 1).withColumn(
         "_run_len", F.count(F.lit(1)).over(per_run)
     )
     locally_kept = (F.col("_brk") == 1) & (F.col("_run_len") >= minp)

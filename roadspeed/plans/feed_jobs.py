@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadspeed.config import SLOT_S, MatchConfig, TrajectoryConfig
 from roadspeed.operators import speeds as sp
 from roadspeed.operators import trajectories as tr
-from roadspeed.plans.matching_jobs import MatchRun, road_speeds_of
+from roadspeed.plans.matching_jobs import MatchRun, matched_fixes, road_speeds_of
 from roadspeed.plans.network_jobs import Network, load_network
 from roadspeed.session import prepare, spread
 from roadspeed.sources import feed as fd
@@ -151,15 +151,18 @@ def run_road_speeds_job(spark: SparkSession, lines_glob: str, network_path: str,
     """Production entry point: a day or month glob of feed files in, speeds by day out.
 
     Rejected lines are written to ``quarantine_path`` with file and reason;
-    speeds are written partitioned by UTC day, replacing the days produced.
+    both are kept by source day, and a run replaces the days that it reads.
+    Returns the speeds of all days stored so far.
     """
     prepare(spark)
     lines = spread(fd.read_lines(spark, lines_glob))
     parsed = fd.parse_feed(lines).persist()
-    rs.write_quarantine(fd.rejected_lines(parsed), quarantine_path)
+    days = [r.source_day for r in parsed.select("source_day").distinct().collect()]
+    rs.write_quarantine(fd.rejected_lines(parsed), days, quarantine_path)
     points = tr.trajectory_points(fd.accepted_fixes(parsed), tcfg, keep_bucket=True)
     network = Network(spark, spark.read.parquet(network_path), source_path=network_path)
-    speeds = road_speeds_of(MatchRun(points, network, mcfg), slot_s)
-    rs.write_speeds(speeds, out_path, slot_s)
+    run = MatchRun(points, network, mcfg)
+    rs.write_speeds(sp.edge_slot_speeds(matched_fixes(run, "source_day"), slot_s, "source_day"), days, out_path)
+    run.release()
     parsed.unpersist()
     return rs.read_speeds(spark, out_path)

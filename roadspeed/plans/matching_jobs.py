@@ -115,9 +115,9 @@ def flagship_run(spark: SparkSession, data_dir: str, tcfg: TrajectoryConfig = Tr
     return MatchRun(points, load_network(spark, data_dir), mcfg)
 
 
-def matched_fixes(run: MatchRun) -> DataFrame:
-    """Matched fixes: vehicle_id, traj_seq, point_idx, ts, speed, edge_id."""
-    return run.projected.select(*FIX_KEY, "ts", "speed").join(run.matched_edges, FIX_KEY)
+def matched_fixes(run: MatchRun, *columns: str) -> DataFrame:
+    """Matched fixes: vehicle_id, traj_seq, point_idx, ts, speed, further ``columns``, edge_id."""
+    return run.projected.select(*FIX_KEY, "ts", "speed", *columns).join(run.matched_edges, FIX_KEY)
 
 
 def fix_edge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,3 +54,13 @@ def test_wkt_parsing_rules(spark):
     assert pts[(7, 1)] == (3.0, 4.0)
     problems = {r.track_id: r.problem for r in wkt_track_problems(tracks).collect()}
     assert problems == {3: "null", 4: "empty", 5: "malformed", 6: "single_point", 7: "duplicate", 8: "malformed"}
+
+
+def test_wkt_of_any_length_and_with_line_breaks(spark):
+    long = "LINESTRING(" + ",".join(f"{i} {i}.5" for i in range(50_000)) + ")"
+    texts = [long, "LineString (1 2,\n3\n4 )\n", "LINESTRING(1 2,3)", "LINESTRING(1 2,,3 4)", "LINESTRING(1 2 3)", "LINESTRING()", "POINT(1 2)", None]
+    tracks = spark.createDataFrame(list(enumerate(texts)), "track_id int, wkt string")
+    points = wkt_track_points(tracks).groupBy("track_id").agg(F.count("x").alias("n"), F.max("y").alias("y")).collect()
+    assert {(r.track_id, r.n, r.y) for r in points} == {(0, 50_000, 49_999.5), (1, 2, 4.0)}
+    problems = {r.track_id: r.problem for r in wkt_track_problems(tracks).collect()}
+    assert problems == {2: "malformed", 3: "malformed", 4: "malformed", 5: "malformed", 6: "malformed", 7: "null"}

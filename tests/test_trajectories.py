@@ -1,5 +1,8 @@
 import datetime as dt
 import random
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,3 +96,25 @@ def test_gap_first_fix_null_and_repeat_zero(spark):
     rows = [fix("A", 0), fix("A", 0), fix("A", 30)]
     gaps = sorted((r.gap_us is None, r.gap_us) for r in with_time_gap(frame(spark, rows), 60).collect())
     assert [g for _, g in gaps] == [0, 30_000_000, None]
+
+
+SPILLING_RUN = """
+from pyspark.sql import SparkSession
+from tests.test_trajectories import fix, frame, result, trajectory_points
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.driver.memory", "3g")
+         .config("spark.sql.session.timeZone", "UTC").config("spark.sql.shuffle.partitions", "2")
+         .config("spark.shuffle.spill.numElementsForceSpillThreshold", "7").getOrCreate())
+rows = [fix(f"V{v}", t, lon=114 + t / 1e5) for v in range(9) for t in (0, 0, 0, 20, 20, 400, 400, 400, 420, 420, 900, 900, 900)]
+got = result(trajectory_points(frame(spark, rows)))
+runs = {}
+for vehicle, seq, idx, *_ in got:
+    runs.setdefault((vehicle, seq), []).append(idx)
+assert {k: sorted(v) for k, v in runs.items()} == {
+    (f"V{v}", s): list(range(n)) for v in range(9) for s, n in enumerate((5, 5, 3))}, runs
+"""
+
+
+def test_repeated_fixes_stay_together_when_sorts_spill():
+    root = Path(__file__).resolve().parents[1]
+    run = subprocess.run([sys.executable, "-c", SPILLING_RUN], cwd=root, capture_output=True, text=True, timeout=300)
+    assert run.returncode == 0, run.stderr[-2000:]
