@@ -10,7 +10,7 @@ from zlib import crc32
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -126,7 +126,8 @@ def _codec(key: int, sent) -> PieceCodec:
 
 
 def encoder_and_decoder(spark: SparkSession, model_file: str):
-    """Two functions on columns: text to an array of ids, and back.
+    """Two functions on columns: text to the struct of its ``tokens``, an array
+    of ids, and ``exact``, whether they decode to the text; and ids to text.
 
     ``model_file`` is read once, where the job is started, and its pieces (a
     fixed vocabulary of some hundred kilobytes) are broadcast.  Null stays
@@ -138,16 +139,19 @@ def encoder_and_decoder(spark: SparkSession, model_file: str):
     key = crc32(repr((vocabulary.pieces, vocabulary.byte_ids)).encode())
     sent = spark.sparkContext.broadcast(vocabulary)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<tokens: array<int>, exact: boolean>")
     def encode(texts: pa.Array) -> pa.Array:
-        codec, ids, ends, null = _codec(key, sent), array("i"), [0], []
+        codec, ids, ends, null, exact = _codec(key, sent), array("i"), [0], [], []
         for text in texts:
             text = text.as_py()
             null.append(text is None)
-            ids.extend(codec.encode(text or ""))
+            tokens = codec.encode(text or "")
+            exact.append(codec.decode(tokens) == (text or ""))
+            ids.extend(tokens)
             ends.append(len(ids))
         values = pa.Array.from_buffers(pa.int32(), len(ids), [None, pa.py_buffer(ids)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values, mask=pa.array(null))
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values, mask=pa.array(null))
+        return pa.StructArray.from_arrays([lists, pa.array(exact)], names=["tokens", "exact"])
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
@@ -158,10 +162,10 @@ def encoder_and_decoder(spark: SparkSession, model_file: str):
     return encode, decode
 
 
-def encoded(docs, model_file: str, text: str = "text"):
+def encoded(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     """``docs`` as the struct ``row``, with its ``tokens``, ``n_tokens`` and
     ``exact``: whether the decoded tokens equal the text."""
-    encode, decode = encoder_and_decoder(docs.sparkSession, model_file)
-    rows = docs.select(F.struct("*").alias("row"), encode(F.col(text)).alias("tokens"))
-    exact: Column = decode("tokens").eqNullSafe(F.col(f"row.{text}"))
-    return rows.select("row", "tokens", F.coalesce(F.size("tokens"), F.lit(0)).alias("n_tokens"), exact.alias("exact"))
+    encode, _ = encoder_and_decoder(docs.sparkSession, model_file)
+    rows = docs.select(F.struct("*").alias("row"), encode(F.col(text)).alias("encoded"))
+    tokens = F.col("encoded.tokens")
+    return rows.select("row", tokens.alias("tokens"), F.coalesce(F.size(tokens), F.lit(0)).alias("n_tokens"), "encoded.exact")

@@ -48,7 +48,9 @@ def test_round_trip(spark, model):
     rng = random.Random(3)
     texts = ODD + [words(rng, 50), "  lead and trail  ", "a" * 5000, "".join(chr(rng.randrange(1, 0xD800)) for _ in range(3000))]
     docs = documents(spark, texts)
-    rows = pieces.encoded(docs, model).collect()
+    _, decode = pieces.encoder_and_decoder(spark, model)
+    rows = pieces.encoded(docs, model).withColumn("decoded", decode("tokens")).collect()
+    assert [r.decoded for r in rows] == texts
     assert [r.row.text for r in rows] == texts and all(r.exact for r in rows)
     assert [r.n_tokens for r in rows[:2]] == [0, 0] and rows[0].tokens is None
     assert pieces.encoded(docs.limit(0), model).count() == 0
