@@ -3,8 +3,8 @@
 Scoring is relational: candidates of consecutive fixes are joined (at most
 k * k rows per step), route lengths come from a join with the bounded
 shortest-path table, and observation and transition costs are column
-arithmetic.  Only the least-cost path search -- a sequential fold along one
-trajectory -- runs in Python, as a grouped Arrow UDF over that scored table.
+arithmetic.  Only the least-cost path search runs in Python, on blocks of a
+trajectory, so that no task needs to hold a long one.
 
 Costs are integers in millionths so equal-cost paths compare exactly; ties
 go to the smallest edge-id sequence.  The search runs backwards: the best
@@ -15,6 +15,9 @@ distinct edges.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,8 +26,16 @@ from pyspark.sql import types as T
 
 from roadspeed.config import MatchConfig
 from roadspeed.functions.geo import hypot
+from roadspeed.session import cut_lineage
 
 COST_SCALE = 1_000_000
+#: Costs from here on mean that there is no path; two of them still fit a 64-bit integer.
+NO_PATH = 1 << 60
+#: Stands for the edge after a trajectory's end, and for places that no candidate fills.
+NO_EDGE = -(1 << 62)
+#: What the choice between the ways through a block needs, and the row of a block without any.
+PATH_COLUMNS = ["start_edge", "exit_edge", "leaves", "cost", "rank"]
+NO_WAY = (NO_EDGE, NO_EDGE, False, NO_PATH, -1, [], [])
 
 
 def score_candidates(cands: DataFrame, cfg: MatchConfig = MatchConfig()) -> DataFrame:
@@ -42,7 +53,7 @@ def score_transitions(steps: DataFrame, cands: DataFrame, graph: DataFrame, dist
     ``cands`` has keys, point_idx, edge_id, offset_m.  ``graph`` has edge_id,
     source, target, length_m; ``dist`` has src, dst, dist_m.
     """
-    edge_info = F.broadcast(graph.select("edge_id", "source", "target", "length_m"))
+    edge_info = graph.select("edge_id", "source", "target", "length_m")
     c = cands.select(*keys, "point_idx", "edge_id", "offset_m").join(edge_info, "edge_id")
     a = c.select(
         *keys,
@@ -94,92 +105,167 @@ def score_transitions(steps: DataFrame, cands: DataFrame, graph: DataFrame, dist
     )
 
 
-def _slots(steps: np.ndarray, counts: np.ndarray, edges: np.ndarray, point_idx: np.ndarray, edge_id: np.ndarray):
-    """Step and candidate slot of each (point_idx, edge_id); -1 where it is not a candidate."""
-    at = np.minimum(np.searchsorted(steps, point_idx), len(steps) - 1)
-    hits = (edges[at] == edge_id[:, None]) & (np.arange(edges.shape[1])[None, :] < counts[at][:, None])
-    found = (steps[at] == point_idx) & hits.any(axis=1)
-    return np.where(found, at, -1), np.where(found, hits.argmax(axis=1), -1)
+def sorted_groups(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[tuple[tuple, dict[str, np.ndarray]]]:
+    """Each run of equal ``keys`` in a sorted stream of frames, as the key and its columns.
+
+    A run may reach over several frames; no more than one run and one frame
+    are held at a time.
+    """
+    rest = None
+    for frame in frames:
+        rest = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
+        if rest.empty:
+            continue
+        columns = {c: rest[c].to_numpy() for c in rest.columns}
+        new = np.zeros(len(rest), dtype=bool)
+        for k in keys:
+            new[1:] |= columns[k][1:] != columns[k][:-1]
+        starts = [0, *np.flatnonzero(new)]
+        for lo, hi in zip(starts, starts[1:]):
+            yield tuple(columns[k][lo] for k in keys), {c: v[lo:hi] for c, v in columns.items()}
+        rest = rest.iloc[starts[-1]:]
+    if rest is not None and len(rest):
+        yield tuple(rest[k].iloc[0] for k in keys), {c: rest[c].to_numpy() for c in rest.columns}
+
+
+def block_paths(rows: dict[str, np.ndarray]) -> list[tuple]:
+    """Least-cost paths through one block of a trajectory, one for each pair of
+    a first candidate and a candidate of the fix that follows the block.
+
+    ``rows`` has the block's candidates (kind 0: a_idx, a_edge, cost), its
+    feasible moves (kind 1: also b_idx, b_edge) and its fixes without a
+    candidate (kind -1).  Returns (start_edge, exit_edge, leaves, cost, rank,
+    steps, edges); a block that no move leaves has ``leaves`` false, and one
+    that cannot be crossed has no paths.  ``rank`` orders the paths of one
+    start by their edge ids, so that ties can be settled without the paths.
+    """
+    kind = rows["kind"]
+    if (kind < 0).any():
+        return []
+    cand, move = kind == 0, kind == 1
+    order = np.lexsort((rows["a_edge"][cand], rows["a_idx"][cand]))
+    steps, step_of, counts = np.unique(rows["a_idx"][cand][order], return_inverse=True, return_counts=True)
+    edge_of = rows["a_edge"][cand][order]
+    a_idx, a_edge, b_idx, b_edge, gain = (rows[c][move] for c in ("a_idx", "a_edge", "b_idx", "b_edge", "cost"))
+    exits = np.unique(b_edge[b_idx > steps[-1]])
+    leaves, n = len(exits) > 0, len(steps)
+    k = max(int(counts.max()), len(exits), 1)
+    slot = np.arange(len(edge_of)) - (np.cumsum(counts) - counts)[step_of]
+    edges = np.full((n + 1, k), NO_EDGE, dtype=np.int64)
+    edges[step_of, slot] = edge_of
+    edges[n, : len(exits)] = exits
+    obs = np.full((n, k), NO_PATH, dtype=np.int64)
+    obs[step_of, slot] = rows["cost"][cand][order]
+    trans = np.full((n, k, k), NO_PATH, dtype=np.int64)
+    at = np.searchsorted(steps, a_idx)
+    trans[at, (edges[at] == a_edge[:, None]).argmax(axis=1), (edges[at + 1] == b_edge[:, None]).argmax(axis=1)] = gain
+    if not leaves:
+        trans[n - 1, :, 0] = 0
+    ends = max(len(exits), 1)
+    best = np.where(np.eye(k, ends, dtype=bool), 0, NO_PATH)
+    follow = np.empty((n, k, ends), dtype=np.int64)
+    for i in range(n - 1, -1, -1):
+        total = trans[i][:, :, None] + best[None, :, :]
+        follow[i] = total.argmin(axis=1)  # the first minimum has the smallest next edge id
+        best = np.minimum(obs[i][:, None] + total.min(axis=1), NO_PATH)
+    place = np.empty((n + 1, k, ends), dtype=np.int64)
+    place[0] = np.arange(k)[:, None]
+    for i in range(n):
+        place[i + 1] = np.take_along_axis(follow[i], place[i], axis=0)
+    paths = np.take_along_axis(edges, place.reshape(n + 1, -1), axis=1).reshape(place.shape)
+    out = []
+    for start in range(counts[0]):
+        open_ends = [e for e in range(ends) if best[start, e] < NO_PATH]
+        for rank, e in enumerate(sorted(open_ends, key=lambda e: paths[:, start, e].tolist())):
+            out.append((edges[0, start], exits[e] if leaves else NO_EDGE, leaves, best[start, e], rank,
+                        steps, paths[:n, start, e]))
+    return out
 
 
-def _best_path(cands: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame | None:
-    """Least-cost path over one trajectory; None when no path exists.
+def chosen_paths(rows: dict[str, np.ndarray]) -> list[tuple[int, int, int]]:
+    """Which path each block of one trajectory takes: (block, start_edge, exit_edge).
 
-    ``cands``: point_idx, edge_id (null for a fix without candidates),
-    obs_cost.  ``moves``: a_idx, a_edge, b_idx, b_edge, trans_cost (feasible only).
+    ``rows`` has what ``block_paths`` tells of every block, last block first.
+    Nothing is returned when no chain of paths crosses all blocks.
     """
-    if cands["edge_id"].isna().any():
-        return None
-    pidx = cands["point_idx"].to_numpy(dtype=np.int64)
-    eid = cands["edge_id"].to_numpy(dtype=np.int64)
-    order = np.lexsort((eid, pidx))
-    pidx, eid = pidx[order], eid[order]
-    steps, step_idx, counts = np.unique(pidx, return_inverse=True, return_counts=True)
-    n, k = len(steps), int(counts.max())
-    slot = np.arange(len(pidx)) - (np.cumsum(counts) - counts)[step_idx]
-    obs = np.full((n, k), np.inf)
-    edges = np.full((n, k), -1, dtype=np.int64)
-    obs[step_idx, slot] = cands["obs_cost"].to_numpy(dtype=np.float64)[order]
-    edges[step_idx, slot] = eid
-    trans = np.full((max(n - 1, 0), k, k), np.inf)
-    if n > 1 and len(moves):
-        a_step, a_slot = _slots(steps, counts, edges, moves["a_idx"].to_numpy(dtype=np.int64),
-                                moves["a_edge"].to_numpy(dtype=np.int64))
-        b_step, b_slot = _slots(steps, counts, edges, moves["b_idx"].to_numpy(dtype=np.int64),
-                                moves["b_edge"].to_numpy(dtype=np.int64))
-        ok = (a_step >= 0) & (b_step == a_step + 1) & (a_slot >= 0) & (b_slot >= 0)
-        trans[a_step[ok], a_slot[ok], b_slot[ok]] = moves["trans_cost"].to_numpy(dtype=np.float64)[ok]
-    beta = np.empty((n, k))
-    succ = np.zeros((max(n - 1, 0), k), dtype=np.int64)
-    beta[n - 1] = obs[n - 1]
-    for i in range(n - 2, -1, -1):
-        total = trans[i] + beta[i + 1]
-        succ[i] = total.argmin(axis=1)  # first minimum = smallest next edge id
-        beta[i] = obs[i] + total.min(axis=1)
-    start = int(np.argmin(beta[0]))
-    if not np.isfinite(beta[0][start]):
-        return None
-    path = np.empty(n, dtype=np.int64)
-    path[0] = start
-    for i in range(n - 1):
-        path[i + 1] = succ[i][path[i]]
-    return pd.DataFrame({"point_idx": steps.astype(np.int32), "edge_id": edges[np.arange(n), path]})
+    to_go = {NO_EDGE: (0, NO_EDGE)}  # edge of the next block's first fix: cost from there, exit taken
+    taken, last = [], True
+    blocks = rows["block"]
+    bounds = [0, *(np.flatnonzero(blocks[1:] != blocks[:-1]) + 1), len(blocks)]
+    for lo, hi in zip(bounds, bounds[1:]):
+        best: dict[int, tuple[int, int, int]] = {}
+        for start, leave, leaves, cost, rank in zip(*(rows[c][lo:hi].tolist() for c in PATH_COLUMNS)):
+            if rank < 0 or leaves == last or leave not in to_go:
+                continue
+            found = (cost + to_go[leave][0], rank, leave)
+            if start not in best or found < best[start]:
+                best[start] = found
+        if not best:
+            return []
+        to_go, last = {start: (cost, leave) for start, (cost, _, leave) in best.items()}, False
+        taken.append((int(blocks[lo]), to_go))
+    edge, out = min(to_go, key=lambda e: (to_go[e][0], e)), []
+    for block, ways in reversed(taken):
+        out.append((block, edge, ways[edge][1]))
+        edge = ways[edge][1]
+    return out
 
 
 def best_paths(cands: DataFrame, moves: DataFrame, keys: list[str], key_types: list[T.DataType],
-               groups_per_partition: int = 8) -> DataFrame:
+               block_fixes: int = 1024) -> DataFrame:
     """One chosen edge per fix of each trajectory that has a feasible path.
 
     ``cands`` has keys, point_idx, edge_id (null where a fix has none) and
-    obs_cost; ``moves`` has keys and the feasible scored moves.  Trajectories
-    are hashed into ``groups_per_partition`` buckets per shuffle partition and
-    each Python call folds every trajectory of one bucket, so the per-call
-    cost is paid per bucket, not per trajectory, and a bucket stays a small
-    share of a partition however many partitions the session uses.
+    obs_cost; ``moves`` has keys and the scored moves.  A trajectory is cut
+    into blocks of ``block_fixes`` point numbers, which Spark spreads over the
+    tasks whatever trajectory they belong to.  Each block yields the cost of
+    every way through it; a search over those few numbers picks one way per
+    block.  The width of the blocks changes no row.
     """
-    out_schema = T.StructType(
-        [T.StructField(k, t) for k, t in zip(keys, key_types)]
-        + [T.StructField("point_idx", T.IntegerType()), T.StructField("edge_id", T.LongType())]
-    )
-    names = out_schema.fieldNames()
-
-    def solve(_bucket, c: pd.DataFrame, m: pd.DataFrame) -> pd.DataFrame:
-        move_groups = {k if isinstance(k, tuple) else (k,): g for k, g in m.groupby(keys, sort=False)} if len(m) else {}
-        empty_moves = m.iloc[0:0]
-        out = []
-        for key, group in c.groupby(keys, sort=False):
-            key = key if isinstance(key, tuple) else (key,)
-            res = _best_path(group, move_groups.get(key, empty_moves))
-            if res is None:
-                continue
-            for name, value in zip(keys, key):
-                res.insert(len(res.columns) - 2, name, value)
-            out.append(res[names])
-        return pd.concat(out, ignore_index=True) if out else pd.DataFrame(columns=names)
-
-    n_buckets = int(cands.sparkSession.conf.get("spark.sql.shuffle.partitions")) * groups_per_partition
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).alias("_bucket")
-    fresh = [F.col(k).alias(k) for k in keys]  # new attributes: both sides share lineage
-    c = cands.select(bucket, *fresh, "point_idx", "edge_id", "obs_cost")
-    m = moves.filter("feasible").select(bucket, *fresh, "a_idx", "a_edge", "b_idx", "b_edge", "trans_cost")
-    return c.groupBy("_bucket").cogroup(m.groupBy("_bucket")).applyInPandas(solve, out_schema)
+    key_fields = [T.StructField(k, t) for k, t in zip(keys, key_types)]
+    long, whole = T.LongType(), T.IntegerType()
+    block_schema = T.StructType([
+        *key_fields, T.StructField("block", whole), T.StructField("start_edge", long), T.StructField("exit_edge", long),
+        T.StructField("leaves", T.BooleanType()), T.StructField("cost", long), T.StructField("rank", whole),
+        T.StructField("steps", T.ArrayType(whole)), T.StructField("edges", T.ArrayType(long)),
+    ])
+    choice_schema = T.StructType([*key_fields, *block_schema.fields[len(keys):len(keys) + 3]])
+    block_key = [*keys, "block"]
+
+    def cross_blocks(frames):
+        names = block_schema.fieldNames()
+        for batch in _batches(sorted_groups(frames, block_key)):
+            yield pd.DataFrame(
+                [(*key, *path) for key, rows in batch for path in block_paths(rows) or [NO_WAY]], columns=names)
+
+    def choose(frames):
+        names = choice_schema.fieldNames()
+        for batch in _batches(sorted_groups(frames, keys)):
+            yield pd.DataFrame([(*key, *way) for key, rows in batch for way in chosen_paths(rows)], columns=names)
+
+    def block_of(idx: str):
+        return F.floor(F.col(idx) / block_fixes).cast("int").alias("block")
+
+    zero = F.lit(0).cast("long")
+    states = cands.select(
+        *keys, block_of("point_idx"), F.when(F.col("edge_id").isNull(), -1).otherwise(0).alias("kind"),
+        F.col("point_idx").alias("a_idx"), F.coalesce("edge_id", zero).alias("a_edge"),
+        F.lit(0).alias("b_idx"), zero.alias("b_edge"), F.coalesce("obs_cost", zero).alias("cost"))
+    steps = moves.filter("feasible").select(
+        *keys, block_of("a_idx"), F.lit(1).alias("kind"), "a_idx", "a_edge", "b_idx", "b_edge",
+        F.col("trans_cost").alias("cost"))
+    blocks = cut_lineage(
+        states.unionByName(steps).repartition(*block_key).sortWithinPartitions(*block_key)
+        .mapInPandas(cross_blocks, block_schema))
+    ways = (
+        blocks.select(*block_key, *PATH_COLUMNS).repartition(*keys)
+        .sortWithinPartitions(*keys, F.desc("block")).mapInPandas(choose, choice_schema))
+    fixes = blocks.join(ways, [*block_key, "start_edge", "exit_edge"])
+    return fixes.select(*keys, F.explode(F.arrays_zip("steps", "edges")).alias("_fix")).select(
+        *keys, F.col("_fix.steps").alias("point_idx"), F.col("_fix.edges").alias("edge_id"))
+
+
+def _batches(groups: Iterator, size: int = 64) -> Iterator[list]:
+    """Lists of up to ``size`` groups, so that a result frame is made for many at once."""
+    while batch := list(islice(groups, size)):
+        yield batch

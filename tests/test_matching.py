@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from roadspeed.config import MatchConfig
 from roadspeed.operators import network as net
 from roadspeed.operators.candidates import edges_within_radius, nearest_edges
-from roadspeed.operators.matching import _best_path
+from roadspeed.operators.matching import best_paths
 from roadspeed.operators.routing import network_distances
 from roadspeed.plans.matching_jobs import MatchRun
 from roadspeed.plans.network_jobs import Network
@@ -47,29 +47,34 @@ def exhaustive(cands: pd.DataFrame, moves: pd.DataFrame):
     return None if best is None else best[1]
 
 
-@pytest.mark.parametrize("seed", range(40))
-def test_best_path_equals_exhaustive_search(seed):
-    rnd = random.Random(seed)
-    n = rnd.randint(1, 5)
-    steps = sorted(rnd.sample(range(20), n))
-    rows = []
-    for p in steps:
-        for e in rnd.sample(range(8), rnd.randint(1, 3)):
-            rows.append((p, e, rnd.choice([0, 5, 5, 9])))
-    cands = pd.DataFrame(rows, columns=["point_idx", "edge_id", "obs_cost"])
-    mv = []
-    for a, b in zip(steps, steps[1:]):
-        for ea in cands[cands.point_idx == a].edge_id:
-            for eb in cands[cands.point_idx == b].edge_id:
-                if rnd.random() < 0.7:
-                    mv.append((a, ea, b, eb, rnd.choice([0, 1, 3])))
-    moves = pd.DataFrame(mv, columns=["a_idx", "a_edge", "b_idx", "b_edge", "trans_cost"])
-    got = _best_path(cands, moves)
-    want = exhaustive(cands, moves)
-    if want is None:
-        assert got is None
-    else:
-        assert list(got.edge_id) == want
+@pytest.mark.parametrize("block_fixes", [1, 3, 7, 1024])
+def test_best_paths_equal_exhaustive_search(spark, block_fixes):
+    """Also with ties, fixes without a candidate, and tracks that reach over several blocks."""
+    rnd = random.Random(block_fixes)
+    want, all_cands, all_moves = {}, [], []
+    for track in range(120):
+        steps = sorted(rnd.sample(range(20), rnd.randint(1, 6)))
+        rows = [(p, e, rnd.choice([0, 5, 5, 9])) for p in steps for e in rnd.sample(range(8), rnd.randint(1, 3))]
+        cands = pd.DataFrame(rows, columns=["point_idx", "edge_id", "obs_cost"])
+        mv = [(a, ea, b, eb, rnd.choice([0, 1, 3])) for a, b in zip(steps, steps[1:])
+              for p, ea, _ in rows if p == a for q, eb, _ in rows if q == b and rnd.random() < 0.8]
+        moves = pd.DataFrame(mv, columns=["a_idx", "a_edge", "b_idx", "b_edge", "trans_cost"])
+        best = exhaustive(cands, moves)
+        if track % 10 == 9:
+            rows.append((rnd.choice([21, -1]) if track % 20 == 9 else 21, None, None))
+            best = None
+        if best is not None:
+            want[track] = dict(zip(steps, best))
+        all_cands += [(track, *r) for r in rows]
+        all_moves += [(track, *m, True) for m in mv]
+    cands = spark.createDataFrame(all_cands, "track_id long, point_idx int, edge_id long, obs_cost long")
+    moves = spark.createDataFrame(
+        all_moves, "track_id long, a_idx int, a_edge long, b_idx int, b_edge long, trans_cost long, feasible boolean")
+    got = {}
+    for r in best_paths(cands, moves, ["track_id"], [T.LongType()], block_fixes).collect():
+        assert r.point_idx not in got.setdefault(r.track_id, {})
+        got[r.track_id][r.point_idx] = r.edge_id
+    assert got == want and len(want) > 50
 
 
 def test_candidates_equal_cross_join(spark, sf0001):
