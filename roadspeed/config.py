@@ -38,7 +38,6 @@ class MatchConfig:
     jitter_m: a backward move on one edge of at most this is length 0.
     cell_m: grid cell size of the spatial join.
     zone: UTM zone used for every point.
-    broadcast_rows: largest road-segment table that is broadcast.
     """
 
     radius_m: float = 100.0
@@ -50,7 +49,6 @@ class MatchConfig:
     jitter_m: float = 10.0
     cell_m: float = 100.0
     zone: int = 49
-    broadcast_rows: int = 5_000_000
 
     def with_(self, **kw) -> "MatchConfig":
         return replace(self, **kw)

@@ -3,10 +3,9 @@
 A bare distance predicate would plan as a nested-loop join, so both sides are
 keyed by grid cell: each straight road segment is listed under every cell
 its ``radius``-padded outline can reach, each fix under its own cell, and the
-equi-join on the cell is followed by the exact distance test.  The segment
-side depends only on the road network; it is broadcast when its row count is
-below a checked bound and shuffled otherwise (adaptive execution then splits
-skewed cells).
+equi-join on the cell is followed by the exact distance test.  Spark picks the
+kind of join by the size of the segment side, and adaptive execution splits
+skewed cells.
 """
 
 from __future__ import annotations
@@ -51,8 +50,6 @@ def edges_within_radius(fixes: DataFrame, segments: DataFrame, keys: list[str],
         cfg.radius_m,
         cfg.cell_m,
     )
-    n_cells = cells.count()
-    seg_side = F.broadcast(cells) if n_cells <= cfg.broadcast_rows else cells
     pts = fixes.select(
         *keys,
         F.col("x").alias("_px"),
@@ -62,7 +59,7 @@ def edges_within_radius(fixes: DataFrame, segments: DataFrame, keys: list[str],
     )
     t, cx, cy = closest_on_segment(F.col("_px"), F.col("_py"), F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2"))
     near = (
-        pts.join(seg_side, ["cx", "cy"])
+        pts.join(cells, ["cx", "cy"])
         .withColumn("_t", t)
         .withColumn("dist_m", hypot(F.col("_px") - cx, F.col("_py") - cy))
         .filter(F.col("dist_m") <= cfg.radius_m)
@@ -92,13 +89,9 @@ def cell_segment_lists(segments: DataFrame, cfg: MatchConfig = MatchConfig()) ->
     )
 
 
-def nearest_edge_by_cell(points: DataFrame, cell_lists: DataFrame, cfg: MatchConfig = MatchConfig(),
-                         n_cells: int | None = None) -> DataFrame:
+def nearest_edge_by_cell(points: DataFrame, cell_lists: DataFrame, cfg: MatchConfig = MatchConfig()) -> DataFrame:
     """Add edge_id and dist_m of the nearest segment within ``radius_m`` (ties to the smaller
     edge id); points with none are dropped.  ``points`` carries x, y."""
-    side = cell_lists
-    if n_cells is not None and n_cells <= cfg.broadcast_rows:
-        side = F.broadcast(cell_lists)
     keyed = points.withColumn("cx", F.floor(F.col("x") / cfg.cell_m).cast("long")).withColumn(
         "cy", F.floor(F.col("y") / cfg.cell_m).cast("long")
     )
@@ -109,7 +102,7 @@ def nearest_edge_by_cell(points: DataFrame, cell_lists: DataFrame, cfg: MatchCon
 
     best = F.array_min(F.filter(F.transform("segs", dist), lambda c: c["d"] <= cfg.radius_m))
     return (
-        keyed.join(side, ["cx", "cy"])
+        keyed.join(cell_lists, ["cx", "cy"])
         .withColumn("_near", best)
         .filter(F.col("_near").isNotNull())
         .withColumn("edge_id", F.col("_near.e"))

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from roadspeed.config import MatchConfig
 from roadspeed.functions.geo import hypot
-from roadspeed.session import cut_lineage
+from roadspeed.session import stage
 
 COST_SCALE = 1_000_000
 #: Costs from here on mean that there is no path; two of them still fit a 64-bit integer.
@@ -254,9 +254,9 @@ def best_paths(cands: DataFrame, moves: DataFrame, keys: list[str], key_types: l
     steps = moves.filter("feasible").select(
         *keys, block_of("a_idx"), F.lit(1).alias("kind"), "a_idx", "a_edge", "b_idx", "b_edge",
         F.col("trans_cost").alias("cost"))
-    blocks = cut_lineage(
+    blocks = stage(
         states.unionByName(steps).repartition(*block_key).sortWithinPartitions(*block_key)
-        .mapInPandas(cross_blocks, block_schema))
+        .mapInPandas(cross_blocks, block_schema), "path-blocks")
     ways = (
         blocks.select(*block_key, *PATH_COLUMNS).repartition(*keys)
         .sortWithinPartitions(*keys, F.desc("block")).mapInPandas(choose, choice_schema))

@@ -6,6 +6,8 @@ here is still a DataFrame job so it scales with the number of edges.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,16 +56,18 @@ def network_problems(edges: DataFrame) -> DataFrame:
 
 
 def require_fields(edges: DataFrame, strict: bool = False) -> DataFrame:
-    """Check the required columns exist; with ``strict`` fail on null required fields."""
+    """Check the required columns exist; warn, or with ``strict`` fail, when edges lack a required value."""
     missing = [c for c in ("edge_id", "source", "target", "cost", "geom") if c not in edges.columns]
     if missing:
         raise ValueError(f"road network lacks required columns: {missing}")
-    if strict:
-        bad = edges.filter(
-            F.col("edge_id").isNull() | F.col("source").isNull() | F.col("target").isNull() | F.col("cost").isNull()
-        ).limit(1).count()
-        if bad:
-            raise ValueError("road network has edges with missing source, target or cost")
+    bad = edges.filter(
+        F.col("edge_id").isNull() | F.col("source").isNull() | F.col("target").isNull() | F.col("cost").isNull()
+    ).count()
+    if bad:
+        message = f"road network has {bad} edges with missing edge_id, source, target or cost"
+        if strict:
+            raise ValueError(message)
+        warnings.warn(message, stacklevel=2)
     return edges
 
 

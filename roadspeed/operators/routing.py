@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from roadspeed.session import cut_lineage
+from roadspeed.session import cut_lineage, stage
 
 
 def _hops(graph: DataFrame, max_route_m: float) -> DataFrame:
@@ -35,17 +35,14 @@ def _materialized(df: DataFrame) -> DataFrame:
     return df
 
 
-def network_distances(graph: DataFrame, max_route_m: float = 5000.0,
-                      broadcast_rows: int = 5_000_000, checkpoint_every: int = 1) -> DataFrame:
+def network_distances(graph: DataFrame, max_route_m: float = 5000.0, checkpoint_every: int = 1) -> DataFrame:
     """Shortest directed distance between distinct nodes, where at most ``max_route_m``.
 
     ``graph`` has edge_id, source, target and length_m per edge.  Returns src,
     dst, dist_m and last_edge, the edge entering dst on the chosen shortest
     path, from which any path can be rebuilt backwards.
     """
-    hops = cut_lineage(_hops(graph, max_route_m))
-    n_hops = hops.count()
-    hop_side = F.broadcast(hops) if n_hops <= broadcast_rows else hops
+    hops = stage(_hops(graph, max_route_m), "hops")
     best = cut_lineage(
         hops.select(F.col("u").alias("src"), F.col("v").alias("dst"), F.col("w").alias("dist_m"),
                     F.col("e").alias("last_edge"))
@@ -53,7 +50,7 @@ def network_distances(graph: DataFrame, max_route_m: float = 5000.0,
     frontier = best
     for round_no in count(1):  # until a round improves nothing
         reach = (
-            frontier.join(hop_side, frontier["dst"] == hop_side["u"])
+            frontier.join(hops, frontier["dst"] == hops["u"])
             .select("src", F.col("v").alias("dst"), (F.col("dist_m") + F.col("w")).alias("dist_m"),
                     F.col("e").alias("last_edge"))
             .filter((F.col("dist_m") <= max_route_m) & (F.col("src") != F.col("dst")))
@@ -95,7 +92,7 @@ def path_edges(pairs: DataFrame, dist: DataFrame, graph: DataFrame, keys: list[s
     Walks ``last_edge`` pointers with one join per hop; all pairs advance
     together, so the number of rounds is the longest path's edge count.
     """
-    edge_src = F.broadcast(graph.select(F.col("edge_id").alias("last_edge"), F.col("source").alias("_prev")))
+    edge_src = graph.select(F.col("edge_id").alias("last_edge"), F.col("source").alias("_prev"))
     lookup = dist.select(F.col("src"), F.col("dst").alias("_cur"), "last_edge")
     frontier = pairs.select(*keys, "src", F.col("dst").alias("_cur")).filter(F.col("src") != F.col("_cur"))
     frontier = frontier.withColumn("hop", F.lit(0))

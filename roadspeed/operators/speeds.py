@@ -26,12 +26,6 @@ def merge_speeds(speeds: DataFrame) -> DataFrame:
     )
 
 
-def upsert_speeds(old: DataFrame, batch: DataFrame) -> DataFrame:
-    """Keys in ``batch`` replace old rows; other old rows stay.  Idempotent."""
-    keep = old.join(batch.select("edge_id", "slot"), ["edge_id", "slot"], "left_anti")
-    return keep.select(*SPEED_COLUMNS).unionByName(batch.select(*SPEED_COLUMNS))
-
-
 def speeds_to_text(speeds: DataFrame) -> DataFrame:
     """``((edge, slot), (mean, count))`` lines; the mean keeps a fractional part."""
     return speeds.select(

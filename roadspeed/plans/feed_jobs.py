@@ -10,9 +10,10 @@ from roadspeed.operators import speeds as sp
 from roadspeed.operators import trajectories as tr
 from roadspeed.plans.matching_jobs import MatchRun, matched_fixes, road_speeds_of
 from roadspeed.plans.network_jobs import Network, load_network
-from roadspeed.session import prepare, spread
+from roadspeed.session import prepare, scratch_path, spread
 from roadspeed.sources import feed as fd
 from roadspeed.sources import results as rs
+from roadspeed.sources.runs import current_rows
 from roadspeed.sources.tables import feed_lines, speed_lines
 
 
@@ -74,7 +75,10 @@ def _merged_where(spark: SparkSession, data_dir: str, old: bool) -> DataFrame:
 def speeds_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert: result files ending 00/01 form the stored table, the rest the new batch."""
     prepare(spark)
-    return sp.upsert_speeds(_merged_where(spark, data_dir, True), _merged_where(spark, data_dir, False))
+    table = scratch_path(spark, "speeds")
+    for old in (True, False):
+        rs.upsert_stored_speeds(_merged_where(spark, data_dir, old), table)
+    return current_rows(spark, table)
 
 
 def funnel_of(lines: DataFrame, speeds: DataFrame, slot_s: int = SLOT_S) -> DataFrame:

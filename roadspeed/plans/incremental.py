@@ -1,12 +1,9 @@
 """Road speeds processed one source day at a time, restartable.
 
-State lives in one folder:
-
-* ``batches/source_day=D``: the speeds of source day D alone, overwritten as a
-  whole when D is re-run, so a crash between steps never double counts;
-* ``speeds/day=S``: the merged table, rebuilt only for the slot days a batch
-  touches, from all batches (counts add, means weight by count);
-* ``commits/source_day=D``: written last, marks D as done; a restart skips it.
+The state folder holds the speeds of each source day, added by one run per day
+(``roadspeed.sources.runs``).  A day counts once its run is complete, so a crash
+never counts it twice and a restart skips it; reading merges the days (counts
+add, means weight by count).
 """
 
 from __future__ import annotations
@@ -16,50 +13,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from roadspeed.config import SLOT_S, MatchConfig, TrajectoryConfig
-from roadspeed.functions.timecols import slot_day
-from roadspeed.operators import speeds as sp
 from roadspeed.operators import trajectories as tr
 from roadspeed.plans.matching_jobs import MatchRun, road_speeds_of
 from roadspeed.plans.network_jobs import Network, load_network
 from roadspeed.schemas import SPEED_COLUMNS
 from roadspeed.session import prepare, scratch_path
+from roadspeed.sources.results import read_speeds, write_speeds
 from roadspeed.sources.tables import gps_fixes
 
 
 def committed_days(spark: SparkSession, state_dir: str) -> set:
     try:
-        return {r.source_day for r in spark.read.parquet(f"{state_dir}/commits").select("source_day").collect()}
+        return {r.source_day for r in spark.read.parquet(f"{state_dir}/replaced").select("source_day").collect()}
     except AnalysisException:
         return set()
 
 
-def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
-    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.repartition(column).write.mode("overwrite").partitionBy(column).parquet(path)
-
-
 def process_day(spark: SparkSession, fixes: DataFrame, day, network: Network, state_dir: str,
                 tcfg: TrajectoryConfig, mcfg: MatchConfig, slot_s: int = SLOT_S) -> None:
-    """Run one source day through road speeds and merge it into the table."""
+    """Run one source day through road speeds and add it to the table."""
     batch = fixes.filter(F.col("source_day") == F.lit(day))
-    points = tr.trajectory_points(batch, tcfg, keep_bucket=True)
-    run = MatchRun(points, network, mcfg)
-    speeds = road_speeds_of(run, slot_s)
-    _overwrite_partitions(speeds.withColumn("source_day", F.lit(day)), f"{state_dir}/batches", "source_day")
+    run = MatchRun(tr.trajectory_points(batch, tcfg, keep_bucket=True), network, mcfg)
+    write_speeds(road_speeds_of(run, slot_s).withColumn("source_day", F.lit(day)), [day], state_dir)
     run.release()
-    batches = spark.read.parquet(f"{state_dir}/batches")
-    touched = (
-        batches.filter(F.col("source_day") == F.lit(day))
-        .select(slot_day(F.col("slot"), slot_s).alias("day"))
-        .distinct()
-    )
-    merged = (
-        sp.merge_speeds(batches.withColumn("day", slot_day(F.col("slot"), slot_s)).join(touched, "day", "left_semi"))
-        .withColumn("day", slot_day(F.col("slot"), slot_s))
-    )
-    _overwrite_partitions(merged, f"{state_dir}/speeds", "day")
-    commit = spark.createDataFrame([(day,)], "source_day date")
-    commit.write.mode("overwrite").parquet(f"{state_dir}/commits/source_day={day.isoformat()}")
 
 
 def run_incremental(spark: SparkSession, fixes: DataFrame, network: Network, state_dir: str,
@@ -79,7 +55,7 @@ def run_incremental(spark: SparkSession, fixes: DataFrame, network: Network, sta
     for day in todo:
         process_day(spark, fixes, day, network, state_dir, tcfg, mcfg, slot_s)
     try:
-        return spark.read.parquet(f"{state_dir}/speeds").select(*SPEED_COLUMNS)
+        return read_speeds(spark, state_dir).select(*SPEED_COLUMNS)
     except AnalysisException:
         return spark.createDataFrame([], "edge_id bigint, slot bigint, avg_speed double, n_points bigint")
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadspeed.config import SLOT_S, MatchConfig, TrajectoryConfig
-from roadspeed.functions.timecols import slot_day, slot_of
 from roadspeed.operators import candidates as cd
 from roadspeed.operators import matching as mm
 from roadspeed.operators import speeds as sp
@@ -15,7 +14,7 @@ from roadspeed.operators import trajectories as tr
 from roadspeed.plans.network_jobs import Network, load_network
 from roadspeed.plans.trajectory_jobs import projected_points
 from roadspeed.session import prepare
-from roadspeed.sources.tables import gps_fixes
+from roadspeed.sources.tables import gps_fixes, read_table
 
 TRAJ_KEY = ["vehicle_id", "traj_seq"]
 FIX_KEY = ["vehicle_id", "traj_seq", "point_idx"]
@@ -132,25 +131,18 @@ def nearest_four_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.nearest.select(*FIX_KEY, "edge_id", "dist_m", "offset_m", F.col("rank").cast("int"))
 
 
+def transition_scores_of(run: MatchRun) -> DataFrame:
+    into = run.moves.filter("feasible").select(
+        *TRAJ_KEY, F.col("b_idx").alias("point_idx"), F.col("b_edge").alias("edge_id"),
+        F.col("a_idx").alias("from_point_idx"), F.col("a_edge").alias("from_edge_id"), "route_m", "trans_cost")
+    scored = mm.score_candidates(run.nearest, run.cfg).select(*FIX_KEY, "edge_id", "obs_cost")
+    return scored.join(into, [*FIX_KEY, "edge_id"], "left")
+
+
 def transition_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored moves between candidates of consecutive fixes, feasible or not."""
-    run = flagship_run(spark, data_dir)
-    obs = mm.score_candidates(run.nearest, run.cfg)
-    moves = run.moves
-    a = obs.select(*FIX_KEY, "edge_id", "obs_cost").withColumnRenamed("point_idx", "b_idx").withColumnRenamed(
-        "edge_id", "b_edge"
-    )
-    return moves.join(a, [*TRAJ_KEY, "b_idx", "b_edge"]).select(
-        *TRAJ_KEY,
-        F.col("a_idx").alias("from_point_idx"),
-        F.col("a_edge").alias("from_edge_id"),
-        F.col("b_idx").alias("to_point_idx"),
-        F.col("b_edge").alias("to_edge_id"),
-        F.col("obs_cost").alias("to_obs_cost"),
-        "route_m",
-        "feasible",
-        "trans_cost",
-    )
+    """Each candidate with its score and the feasible moves that reach it; the
+    move's columns are null where none does."""
+    return transition_scores_of(flagship_run(spark, data_dir))
 
 
 def map_match_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,6 +160,13 @@ def road_speeds(spark: SparkSession, data_dir: str, tcfg: TrajectoryConfig = Tra
     return road_speeds_of(flagship_run(spark, data_dir, tcfg, mcfg), slot_s)
 
 
+def road_speeds_with_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Road speeds of the whole fleet, with the vehicles that report without a
+    break: one trajectory of theirs can span days, and is matched in blocks."""
+    fixes = gps_fixes(spark, data_dir).unionByName(read_table(spark, data_dir, "shift_fixes"))
+    return road_speeds_of(flagship_run(spark, data_dir, fixes=fixes))
+
+
 def nearest_edge_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snap each in-range trajectory fix to its nearest edge; mean speed per edge and slot."""
     run = flagship_run(spark, data_dir)
@@ -296,15 +295,6 @@ def match_quality_by_day(spark: SparkSession, data_dir: str, far_m: float = 50.0
     )
 
 
-def speeds_by_day(speeds: DataFrame, slot_s: int = SLOT_S) -> DataFrame:
-    return speeds.withColumn("day", slot_day(F.col("slot"), slot_s))
-
-
-__all__ = [
-    "MatchRun", "flagship_run", "matched_fixes", "road_speeds", "map_match_fixes", "slot_of",
-]
-
-
 def matched_with_offsets(run: MatchRun) -> DataFrame:
     """Matched fixes with the distance along the chosen edge (from the candidate)."""
     offsets = run.nearest.select(*run.fix_key, "edge_id", "offset_m", "dist_m")

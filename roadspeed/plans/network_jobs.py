@@ -24,7 +24,7 @@ class Network:
     @property
     def usable(self) -> DataFrame:
         if self._usable is None:
-            self._usable = net.usable_edges(self.edges).persist()
+            self._usable = net.usable_edges(net.require_fields(self.edges)).persist()
         return self._usable
 
     @property
@@ -67,7 +67,7 @@ def load_network(spark: SparkSession, data_dir: str) -> Network:
 def network_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edges with a missing required field, broken geometry or ambiguous id."""
     prepare(spark)
-    return net.network_problems(net.require_fields(road_edges(spark, data_dir)))
+    return net.network_problems(road_edges(spark, data_dir))
 
 
 def network_vertex_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,8 +35,8 @@ def line_features(edges: DataFrame, attrs: list[str], epsg: int = UTM49_EPSG) ->
 
 
 def write_point_layer(points: DataFrame, path: str, attrs: list[str], epsg: int = UTM49_EPSG) -> None:
-    point_features(points, attrs, epsg).write.mode("overwrite").json(path)
+    point_features(points, attrs, epsg).write.json(path)
 
 
 def write_road_layer(edges: DataFrame, path: str, attrs: list[str], epsg: int = UTM49_EPSG) -> None:
-    line_features(edges, attrs, epsg).write.mode("overwrite").json(path)
+    line_features(edges, attrs, epsg).write.json(path)

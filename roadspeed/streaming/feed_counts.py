@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadspeed.sources.feed import daily_line_counts
+from roadspeed.sources.runs import current_rows, replace_rows
 
 
 def feed_line_stream(spark: SparkSession, feed_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -31,11 +32,11 @@ def feed_line_stream(spark: SparkSession, feed_root: str, max_files_per_trigger:
 
 def start_feed_day_counts(spark: SparkSession, feed_root: str, checkpoint_dir: str, table_path: str,
                           max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start the counting stream; ``table_path`` always holds the current day counts."""
+    """Start the counting stream; ``current_rows`` of ``table_path`` are the day counts so far."""
     counts = daily_line_counts(feed_line_stream(spark, feed_root, max_files_per_trigger))
 
     def publish(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        replace_rows(batch, table_path, ["day"])
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -51,4 +52,4 @@ def run_feed_day_counts(spark: SparkSession, feed_root: str, checkpoint_dir: str
     """Count every file available now, then return the day-count table."""
     query = start_feed_day_counts(spark, feed_root, checkpoint_dir, table_path, max_files_per_trigger)
     query.awaitTermination()
-    return spark.read.parquet(table_path)
+    return current_rows(spark, table_path)

@@ -7,7 +7,8 @@ import pandas as pd
 
 from roadspeed.operators.speeds import parse_speed_text, speeds_to_text
 from roadspeed.plans.feed_jobs import run_road_speeds_job
-from roadspeed.sources.results import read_speeds, write_quarantine, write_speeds
+from roadspeed.sources.results import read_speeds, upsert_stored_speeds, write_quarantine, write_speeds
+from roadspeed.sources.runs import current_rows
 
 DAY2, DAY3 = date(2019, 4, 2), date(2019, 4, 3)
 
@@ -36,12 +37,23 @@ def test_a_later_day_keeps_earlier_days_and_a_rerun_replaces_its_own(spark, tmp_
     assert store(DAY3) == first
 
 
+def test_upsert_replaces_stored_keys_only(spark, tmp_path):
+    def store(*rows):
+        upsert_stored_speeds(spark.createDataFrame(list(rows), "edge_id long, slot long, avg_speed double, n_points long"), str(tmp_path))
+        return sorted(tuple(r) for r in current_rows(spark, str(tmp_path)).collect())
+
+    assert store((1, 10, 20.0, 1), (2, 10, 30.0, 4)) == [(1, 10, 20.0, 1), (2, 10, 30.0, 4)]
+    merged = [(1, 10, 50.0, 2), (2, 10, 30.0, 4), (3, 11, 5.0, 1)]
+    assert store((1, 10, 50.0, 2), (3, 11, 5.0, 1)) == merged
+    assert store((1, 10, 50.0, 2), (3, 11, 5.0, 1)) == merged
+
+
 def test_quarantine_keeps_other_days(spark, tmp_path):
     def store(day, *lines):
         name = f"/feed/{day}.gz/part-00"
         rejects = spark.createDataFrame([(name, line, "fields") for line in lines], "file_path string, line string, reason string")
         write_quarantine(rejects, [day], str(tmp_path))
-        return sorted(r.line for r in spark.read.parquet(str(tmp_path)).collect())
+        return sorted(r.line for r in current_rows(spark, str(tmp_path)).collect())
 
     assert store(DAY2, "a", "b") == ["a", "b"]
     assert store(DAY3, "c") == ["a", "b", "c"]
@@ -63,4 +75,4 @@ def test_job_run_day_by_day_keeps_all_days(spark, sf0001, tmp_path):
 
     counts = [run(day).agg({"n_points": "sum"}).first()[0] for day in [*days, days[0]]]
     assert 0 < counts[0] < counts[1] == counts[2]
-    assert spark.read.parquet(f"{tmp_path}/speeds").select("source_day").distinct().count() == 2
+    assert current_rows(spark, f"{tmp_path}/speeds").select("source_day").distinct().count() == 2

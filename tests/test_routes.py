@@ -31,6 +31,12 @@ def test_routes_fill_edges_between_fixes_and_cut_the_line(spark):
     assert got[5] == ([10, 30], [10, 20, 30], 3)
 
     lines = {r.track_id: r for r in rt.route_geometry(routes, matched, run.network.segments, run.group_key).collect()}
+    parked = run_for(spark, [(7, 0, 100.0, 2.0), (7, 1, 100.0, 2.0)])
+    still = matched_with_offsets(parked)
+    routes = rt.complete_routes(still, dist, parked.network.graph, parked.group_key, parked.cfg)
+    line = rt.route_geometry(routes, still, parked.network.segments, parked.group_key).first()
+    assert line.n_vertices == 2 and line.route_wkt == "LINESTRING(100.000 0.000,100.000 0.000)"
+
     coords = [tuple(float(v) for v in p.split()) for p in re.findall(r"[-0-9.]+ [-0-9.]+", lines[5].route_wkt)]
     assert lines[5].route_wkt.startswith("LINESTRING(")
     assert len(coords) == lines[5].n_vertices == 4
