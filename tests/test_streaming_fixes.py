@@ -145,13 +145,13 @@ def test_edge_speeds_stream_emits_closed_slots_once(spark):
     feed.land([fix("A", sec(10), sec(11), speed=20.0), fix("B", sec(250), sec(251), speed=40.0),
                fix("C", sec(20), sec(21), lon=115.0)])           # far from any road
     feed.land([fix("A", sec(1500), sec(1501), speed=10.0)])
-    first = sf.merge_speed_parts(feed.run(lambda s: sf.edge_slot_speed_parts(s, cells, 1)))
+    first = sf.merge_speed_parts(feed.run(lambda s: sf.edge_slot_speed_parts(s, cells)))
     assert sorted(tuple(r) for r in first.collect()) == [(7, slot0, 30.0, 2)]   # watermark 900 s passed slot 0
     feed.land([fix("A", sec(3000), sec(3001), speed=12.0)])
     feed.land([fix("B", sec(30), sec(3002), speed=99.0)])      # slot 0 is long closed: dropped
     feed.land(end_marker())
     got = sorted(tuple(r) for r in sf.merge_speed_parts(
-        feed.run(lambda s: sf.edge_slot_speed_parts(s, cells, 1))).collect())
+        feed.run(lambda s: sf.edge_slot_speed_parts(s, cells))).collect())
     assert got == [(7, slot0, 30.0, 2), (7, slot0 + 5, 10.0, 1), (7, slot0 + 10, 12.0, 1)]
 
 
