@@ -7,7 +7,6 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadspeed.session import scratch_path
 
 #: ASCII white space and its complement, as one character of a regex.
 SPACE = r"[\x20\x09-\x0D]"
@@ -20,16 +19,6 @@ def word_count(text: str | Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD + "+")), F.lit(0)).cast("long")
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder below the shared checkpoint folder and read
-    it back: later steps reuse it, survive lost executors, and Spark knows its
-    size when it picks a join.  The folder is left to the cluster's own
-    clean-up of its checkpoint folder."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def slice_of(draw: str, rows: int, rows_per_slice: int = 200_000) -> Column:
     """Cut the range of a uniform 63-bit ``draw`` into slices, in its order, of
     about ``rows_per_slice`` rows each, however many rows there are."""

@@ -7,7 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadspeed.llm.common import SPACE, stage
+from roadspeed.llm.common import SPACE
+from roadspeed.session import stage
 
 
 def normalized(text: str) -> Column:

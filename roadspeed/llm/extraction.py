@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from roadspeed.llm.common import stage
 from roadspeed.llm.urls import host_and_path
-from roadspeed.session import ship_package
+from roadspeed.session import ship_package, stage
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!.*?(?:>|\Z)|<(?P<raw>script|style|noscript|template|textarea)\b.*?(?:</(?P=raw)\s*>|\Z)"

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadspeed.llm.common import WORD, stage
+from roadspeed.llm.common import WORD
+from roadspeed.session import stage
 
 SYMBOLS = "[#*$%&|<>]"
 

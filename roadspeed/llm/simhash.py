@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from roadspeed.llm.common import stage
 from roadspeed.operators.network import weak_components
-from roadspeed.session import cut_lineage, ship_package
+from roadspeed.session import cut_lineage, ship_package, stage
 
 SEED = 42
 BYTES = 8
