@@ -12,7 +12,7 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from roadspeed.session import ship_package
 
@@ -23,10 +23,15 @@ UNKNOWN_PENALTY = 10.0
 
 
 class Vocabulary:
-    """Pieces with ids and scores, as plain values that tasks can be sent."""
+    """Pieces with ids and scores, as plain values that tasks can be sent.
 
-    def __init__(self, pieces: list[tuple[str, int, float]], byte_ids: list[int]):
-        self.pieces, self.byte_ids = pieces, byte_ids
+    The scores of a unigram vocabulary are log probabilities, those of a BPE
+    vocabulary the ranks of its merges.  The latter has ``merges``: the model
+    without its changes to texts, as the SentencePiece library reads it.
+    """
+
+    def __init__(self, pieces: list[tuple[str, int, float]], byte_ids: list[int], merges: bytes = b""):
+        self.pieces, self.byte_ids, self.merges = pieces, byte_ids, merges
 
     @classmethod
     def read(cls, model_file: str) -> "Vocabulary":
@@ -41,17 +46,25 @@ class Vocabulary:
                 pieces.append((piece.replace("▁", " "), i, model.get_score(i)))
         if min(byte_ids) < 0:
             raise ValueError(f"{model_file} has no byte pieces, so not every text has an encoding")
-        return cls(pieces, byte_ids)
+        proto = sentencepiece_model_pb2.ModelProto.FromString(model.serialized_model_proto())
+        kinds = sentencepiece_model_pb2.TrainerSpec
+        if proto.trainer_spec.model_type == kinds.UNIGRAM:
+            return cls(pieces, byte_ids)
+        if proto.trainer_spec.model_type != kinds.BPE:
+            raise ValueError(f"{model_file} is neither a unigram nor a BPE model")
+        proto.normalizer_spec.CopyFrom(sentencepiece_model_pb2.NormalizerSpec(
+            name="identity", add_dummy_prefix=False, remove_extra_whitespaces=False))
+        return cls(pieces, byte_ids, proto.SerializeToString())
 
 
 class EncodedWords(dict):
     """Words with their ids as the bytes of 32-bit numbers, found when first asked for."""
 
-    def __init__(self, best_path):
-        self.best_path = best_path
+    def __init__(self, segment):
+        self.segment = segment
 
     def __missing__(self, word: str) -> bytes:
-        ids = array("i", self.best_path(word)).tobytes()
+        ids = array("i", self.segment(word)).tobytes()
         if len(word) <= REMEMBERED_CHARS:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -60,7 +73,8 @@ class EncodedWords(dict):
 
 
 class PieceCodec:
-    """Best-scoring segmentation of a text into pieces.
+    """Segmentation of a text into pieces: the best-scoring one for a unigram
+    vocabulary, that of the merges in the order of their ranks for a BPE one.
 
     A space before the text marks its first word, as the vocabulary expects.
     Characters without a piece become the pieces of their UTF-8 bytes, so that
@@ -77,10 +91,18 @@ class PieceCodec:
             self.automaton.add_word(piece, (len(piece), i, score))
         self.automaton.make_automaton()
         self.bytes_of = {i: p.encode() for p, i, _ in vocabulary.pieces} | {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
-        # If no piece goes on after a word's or line's end, the best path of a text is that of its words, one after the other.
+        # If no piece goes on after a word's or line's end, the pieces of a text are those of its words, one after the other.
         whole = any(re.search("[^ ] |\n", p) for p, _, _ in vocabulary.pieces)
         self.words = (lambda text: [text]) if whole else re.compile(r" *[^ \n]+| +|\n+").findall
-        self.known = EncodedWords(self.best_path)
+        self.library = SentencePieceProcessor(model_proto=vocabulary.merges) if vocabulary.merges else None
+        self.known = EncodedWords(self.merged if self.library else self.best_path)
+
+    def merged(self, text: str) -> list[int]:
+        """Pieces after all merges.  The library takes ▁ for a space, so it
+        gets what stands between them, and each ▁ becomes its bytes."""
+        first, *others = map(self.library.encode, text.split("▁"))
+        mark = [self.byte_ids[b] for b in "▁".encode()]
+        return first + [i for ids in others for i in mark + ids]
 
     def best_path(self, text: str) -> tuple[int, ...]:
         """One pass over ``text``: the automaton reports, by its output links,
@@ -136,7 +158,7 @@ def encoder_and_decoder(spark: SparkSession, model_file: str):
     """
     ship_package(spark)
     vocabulary = Vocabulary.read(model_file)
-    key = crc32(repr((vocabulary.pieces, vocabulary.byte_ids)).encode())
+    key = crc32(repr((vocabulary.pieces, vocabulary.byte_ids, vocabulary.merges)).encode())
     sent = spark.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("struct<tokens: array<int>, exact: boolean>")

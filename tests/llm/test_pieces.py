@@ -1,4 +1,4 @@
-"""Texts survive encoding; the segmentation is the best one."""
+"""Texts survive encoding; the segmentation is that of the vocabulary's kind."""
 
 import os
 import random
@@ -15,16 +15,30 @@ def model():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def test_equals_the_unigram_search_of_the_library(model):
+def some_texts():
+    rng = random.Random(1)
+    return [words(rng, 30) for _ in range(50)] + [
+        "The quick brown fox, isn't it?", "x = 1;  y = 2", "日本語 text", "The committee\n\n  met  \n on\tMonday ", "a" * 999]
+
+
+def test_equals_the_library(model):
+    library = SentencePieceProcessor(model_file=model)
+    codec = pieces.PieceCodec(pieces.Vocabulary.read(model))
+    for text in some_texts():
+        assert list(codec.encode(text)) == library.encode(text), text
+
+
+def test_equals_the_unigram_search_of_the_library(model, tmp_path):
     """The library's own Viterbi search over the same pieces and scores."""
     proto = sentencepiece_model_pb2.ModelProto()
     with open(model, "rb") as f:
         proto.ParseFromString(f.read())
     proto.trainer_spec.model_type = 1
-    library = SentencePieceProcessor(model_proto=proto.SerializeToString())
-    codec = pieces.PieceCodec(pieces.Vocabulary.read(model))
-    rng = random.Random(1)
-    for text in [words(rng, 30) for _ in range(50)] + ["The quick brown fox, isn't it?", "x = 1;  y = 2", "日本語 text"]:
+    unigram = tmp_path / "unigram.model"
+    unigram.write_bytes(proto.SerializeToString())
+    library = SentencePieceProcessor(model_file=str(unigram))
+    codec = pieces.PieceCodec(pieces.Vocabulary.read(str(unigram)))
+    for text in some_texts():
         assert list(codec.encode(text)) == library.encode(text), text
 
 
