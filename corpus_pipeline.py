@@ -8,14 +8,15 @@ and reads them back, so that a lost executor costs one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadspeed.llm import exact_dedup, jobs, mixing, pieces, quality, simhash
 from roadspeed.session import stage
 
 
 def fit_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reject short, repetitive and depleted documents."""
-    return quality.documents_of_quality(docs)
+    """Remove frequent lines; reject short, repetitive and depleted documents."""
+    return quality.documents_of_quality(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def different_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

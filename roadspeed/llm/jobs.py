@@ -47,10 +47,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measures of each document and whether it is fit for training."""
+    """Measures of each document, whether it is fit for training, and what is
+    left of its text if it is."""
     docs = _documents(spark, data_dir).select("doc_id", "source", "text")
     return quality.judge_quality(docs).select("row.doc_id", *[
-        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_removed", "base_failed", "kept"])
+        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_removed", "base_failed", "kept", "text"])
 
 
 def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,8 +59,9 @@ def base_measures(docs: DataFrame) -> DataFrame:
         _repeated_words(F.col("words")).cast("long").alias("n_repeat_words"))
 
 
-def frequent_line_words(docs: DataFrame, max_documents: int) -> DataFrame:
-    """Words that each text loses when frequent lines go: source, text_key, n_removed.
+def frequent_lines(docs: DataFrame, max_documents: int) -> DataFrame:
+    """What each text loses when frequent lines go: source, text_key, the number
+    of words n_removed and the lines' places ``gone``, counted from 0.
 
     A line (case and white space aside) is frequent when more than
     ``max_documents`` different texts of one source hold it.  It is removed
@@ -81,7 +82,16 @@ def frequent_line_words(docs: DataFrame, max_documents: int) -> DataFrame:
         .select(F.col("source").alias("of"), F.col("line").alias("frequent"), "holder"), "frequent-lines")
     lost = held.join(frequent, (F.col("line") == F.col("frequent")) & F.col("source").eqNullSafe(F.col("of"))
                      & (F.col("text_key") != F.col("holder")))
-    return lost.groupBy("source", "text_key").agg(F.sum("n").alias("n_removed"))
+    return lost.groupBy("source", "text_key").agg(F.sum("n").alias("n_removed"), F.collect_list("at").alias("gone"))
+
+
+def _without_lines(text: Column, gone: Column) -> Column:
+    """``text`` without the lines at the places ``gone``; null takes none."""
+    def rest(lines: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+        return F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
+
+    return F.when(gone.isNull(), text).otherwise(_bound(F.split(text, "\n"), rest))
 
 
 def judge_quality(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5, max_documents: int = 100,
@@ -91,25 +101,28 @@ def judge_quality(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.
     ``base_failed``: fewer than ``min_words`` words, or more than the share
     ``max_repeated`` of them in repeated 3-word windows.  ``kept`` is false for
     these, and for depleted documents: those of whose words less than the share
-    ``min_left`` is left once frequent lines are gone (`frequent_line_words`).
+    ``min_left`` is left once frequent lines are gone (`frequent_lines`).
 
     ``docs`` needs source and text; all columns return in the struct ``row``,
-    beside the measures, n_removed, base_failed and kept.  Null and empty texts
+    beside the measures, n_removed, base_failed, kept and ``text``: what is left
+    of a kept text without its frequent lines.  Null and empty texts
     have no words and fail.  A null source is a source.  Repeated rows get
     equal verdicts.
     """
-    lost = stage(frequent_line_words(docs, max_documents).select(
-        F.col("source").alias("of"), F.col("text_key").alias("lost_key"), "n_removed"), "lost-words")
+    lost = stage(frequent_lines(docs, max_documents).select(
+        F.col("source").alias("of"), F.col("text_key").alias("lost_key"), "n_removed", "gone"), "lost-lines")
     judged = base_measures(docs).join(
         lost, (F.col("text_key") == F.col("lost_key")) & F.col("source").eqNullSafe(F.col("of")), "left")
     removed = F.coalesce("n_removed", F.lit(0)).cast("long")
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    left = F.col("n_words") - removed
+    kept = ~failed & (F.col("n_words") - removed >= min_left * F.col("n_words"))
     return judged.select(
         "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", removed.alias("n_removed"),
-        failed.alias("base_failed"), (~failed & (left >= min_left * F.col("n_words"))).alias("kept"))
+        failed.alias("base_failed"), kept.alias("kept"),
+        F.when(kept, _without_lines(F.col("row.text"), F.col("gone"))).alias("text"))
 
 
 def documents_of_quality(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` that pass `judge_quality`, whole."""
-    return judge_quality(docs, **options).filter("kept").select("row.*")
+    """The rows of ``docs`` that pass `judge_quality`, their texts without frequent lines."""
+    kept = judge_quality(docs, **options).filter("kept")
+    return kept.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

@@ -51,3 +51,14 @@ def test_documents_that_frequent_lines_fill_go(spark):
     assert [i for i in sorted(kept) if i >= 8] == list(range(8, 26))
     assert quality.documents_of_quality(docs).columns == docs.columns
     assert quality.documents_of_quality(docs.limit(0)).count() == 0
+
+
+def test_kept_texts_lose_their_frequent_lines(spark):
+    rng = random.Random(3)
+    own = [[words(rng, 40), "", words(rng, 30) + " "] for _ in range(6)]
+    texts = [f"{a}\n  Read  MORE here\n{b}\n{c}\nread more\there\n" for a, b, c in own]
+    docs = documents(spark, texts, ["s"] * 6)
+    rows = {r.doc_id: r.text for r in quality.documents_of_quality(docs, max_documents=4).collect()}
+    stripped = [f"{a}\n{b}\n{c}\n" for a, b, c in own]
+    assert sorted(rows) == list(range(6))
+    assert sum(rows[i] == stripped[i] for i in rows) == 5 and sum(rows[i] == texts[i] for i in rows) == 1  # one text keeps the line
