@@ -21,15 +21,31 @@ MARK = re.compile(r"""(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))"
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
 #: Elements that hold a page's main text.
 CONTENT = {"article", "main"}
-#: Elements that never belong to it, and words of classes, ids and roles that mark such elements.
+#: Elements that never belong to it, and whole classes, ids and roles that mark such elements.
 CHROME = set("nav header footer aside form menu dialog button select iframe head svg".split())
-CHROME_WORDS = set(
+CHROME_NAMES = set(
     "nav navbar navigation menu header footer sidebar breadcrumb breadcrumbs ad ads advert adverts advertisement banner sponsored "
     "promo cookie cookies consent notice notices popup newsletter subscribe share social related comment comments "
-    "respond disqus complementary contentinfo search".split())
+    "respond disqus complementary contentinfo search "
+    "main-nav site-nav nav-menu main-menu site-header site-footer page-footer left-sidebar right-sidebar ad-banner ad-slot ad-container "
+    "cookie-notice cookie-banner cookie-consent newsletter-signup share-buttons social-share social-links related-posts related-articles "
+    "comment-list comments-area comment-form search-form".split())
 #: Elements that run on within a line of text.
 INLINE = set("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
+#: Elements that a tag inside them does not close, unless it is a part of the table.
+SCOPE = set("table td th caption button object".split())
+CELLS, ROWS = {"td", "th"}, {"tr", "td", "th"}
+TABLE_PARTS = ROWS | set("thead tbody tfoot caption colgroup".split())
+LIST_SCOPE = SCOPE | set("ul ol dl menu section article aside nav header footer main form blockquote figure fieldset details".split())
+#: What an opening tag closes, as closing tags may be left out, and where the search for it ends.
+CLOSES = {name: [({"p"}, SCOPE)] for name in (
+    "address article aside blockquote center details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr "
+    "main menu nav ol p pre search section summary table ul li dt dd").split()}
+CLOSES["li"] = [({"li"}, LIST_SCOPE), *CLOSES["li"]]
+CLOSES["dt"] = CLOSES["dd"] = [({"dt", "dd"}, LIST_SCOPE), *CLOSES["dt"]]
+CLOSES |= {name: [(CELLS, {"table"})] for name in CELLS} | {"tr": [(ROWS | {"caption", "colgroup"}, {"table"})]}
+CLOSES |= {name: [(TABLE_PARTS, {"table"})] for name in ("thead", "tbody", "tfoot")}
 
 
 def tokens(page: str):
@@ -102,7 +118,48 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
 
 
 def _is_chrome(token: str, name: str) -> bool:
-    return name in CHROME or not CHROME_WORDS.isdisjoint(re.split(r"[^a-z]+", token.partition(" ")[2].lower()))
+    """Whether a tag's element, or one of its whole classes, ids or roles, marks what surrounds the content."""
+    if name in EMPTY or name in ("html", "body"):
+        return False
+    return name in CHROME or not CHROME_NAMES.isdisjoint(re.split(r"[\s=>]+", token.partition(" ")[2].lower()))
+
+
+def nesting(parts: list[tuple[str, str, str]]) -> list[int]:
+    """For each of the `tokens` of a page, the place of the opening tag whose
+    element it stands in, or -1.  An element without a closing tag ends where
+    HTML lets it be left out, or with its parent."""
+    within: list[int] = []
+    opened: list[int] = []
+    count: Counter = Counter()  # open elements of each name
+
+    def close(at: int) -> None:
+        count.subtract(parts[k][2] for k in opened[at:])
+        del opened[at:]
+
+    for place, (kind, _, name) in enumerate(parts):
+        if kind == "start":
+            for closed, stop in CLOSES.get(name, ()):
+                if any(count[c] for c in closed):
+                    end = len(opened)
+                    for at in range(len(opened) - 1, -1, -1):
+                        other = parts[opened[at]][2]
+                        if other in closed:
+                            end = at
+                        elif other in stop:
+                            break
+                    close(end)
+        elif kind == "end" and count[name] and name not in ("html", "body"):
+            stop = {"table"} if name in TABLE_PARTS else SCOPE
+            at = len(opened) - 1
+            while (other := parts[opened[at]][2]) != name and (other in INLINE if name in INLINE else other not in stop or name == "table"):
+                at -= 1
+            if other == name:
+                close(at)
+        within.append(opened[-1] if opened else -1)
+        if kind == "start" and name not in EMPTY:
+            opened.append(place)
+            count[name] += 1
+    return within
 
 
 def main_text(page: str, frames: set[int], fixed: set[int]) -> str:
@@ -111,14 +168,34 @@ def main_text(page: str, frames: set[int], fixed: set[int]) -> str:
     If the page has a content element (one that frames the host's pages, if
     there is any), its text is taken, otherwise all text but the template's.
     Menus, notices, comments and the like are left out wherever they stand.
+    If all content elements stand in such elements, those hold the page and
+    are not left out.
     """
     parts = list(tokens(page))
-    content = {t for kind, t, name in parts if kind == "start" and (name in CONTENT or "role=main" in t) and not _is_chrome(t, name)}
-    content = {t for t in content if key(t) in frames} or content
+    within = nesting(parts)
+
+    def inherited(marked: set[int]) -> list[bool]:
+        """Whether each token is, or stands in, a marked element; the last is for those in none."""
+        found = [False] * (len(parts) + 1)
+        for k, parent in enumerate(within):
+            found[k] = found[parent] or k in marked
+        return found
+
+    starts = [(k, token, name) for k, (kind, token, name) in enumerate(parts) if kind == "start"]
+    chrome = {k for k, token, name in starts if _is_chrome(token, name)}
+    skipped = inherited(chrome)
+    content = [k for k, token, name in starts if name in CONTENT or "role=main" in token]
+    if content and all(skipped[k] for k in content):
+        content = [k for k in content if k not in chrome] or content
+        for k in content:
+            while k >= 0:
+                chrome.discard(k)
+                k = within[k]
+        skipped = inherited(chrome)
+    content = [k for k in content if not skipped[k]]
+    content = [k for k in content if key(parts[k][1]) in frames] or content
+    inside = inherited(set(content))
     blocks, line = [], []
-    inside = depth = 0  # open content elements; open elements of the chrome's name
-    chrome = ""
-    opened: list[str] = []  # names of the open content elements
 
     def end_block() -> None:
         text = plain("".join(line))
@@ -126,28 +203,14 @@ def main_text(page: str, frames: set[int], fixed: set[int]) -> str:
             blocks.append(text)
         line.clear()
 
-    for kind, token, name in parts:
+    for (kind, token, name), parent in zip(parts, within):
         if kind == "text":
-            if not chrome and (inside or not content):
+            if not skipped[parent] and (inside[parent] or not content):
                 line.append(token)
-            continue
-        if name == "br":
+        elif name == "br":
             line.append(" ")
         elif name not in INLINE:
             end_block()
-        if chrome:
-            if name == chrome:
-                depth += 1 if kind == "start" else -1
-                chrome = chrome if depth else ""
-        elif kind == "start":
-            if name not in EMPTY and _is_chrome(token, name) and name not in ("html", "body"):
-                chrome, depth = name, 1
-            elif token in content:
-                opened.append(name)
-                inside += 1
-        elif opened and name == opened[-1]:
-            opened.pop()
-            inside -= 1
     end_block()
     return "\n".join(blocks)
 

@@ -37,3 +37,23 @@ def test_template(spark):
     key = extraction.key
     assert r.host == "h" and {key(t) for t in ("<article >", "<nav >", "<footer >")} <= set(r.frames) and key("<b >") not in r.frames
     assert key("=© h") in r.fixed and key("=Head 1") not in r.fixed
+
+
+def test_elements_around_and_in_the_article_stay():
+    def text(page):
+        return extraction.main_text(page, set(), set())
+
+    article = "<article><p>One</p><section id='related-work'><p>Two</section><section id='search-algorithms'>Three</section></article>"
+    for around in ("has-sidebar", "sidebar", "page search"):
+        assert text(f"<body><div class='{around}'><nav>x</nav>{article}</div><p>y") == "One\nTwo\nThree"
+    assert text("<div class='related'><article>Other</article></div><article>Own</article>") == "Own"
+    assert text("<main class='search'>Found</main>") == "Found"
+
+
+def test_skipped_elements_without_closing_tags_end():
+    def text(page):
+        return extraction.main_text(page, set(), set())
+
+    assert text("<article><p class='ad'>Buy<p>One<ul><li class='share'>x<ul><li>y</ul><li>Two</ul><p>Three</article>") == "One\nTwo\nThree"
+    assert text("<div><p class=ad>Buy</div>One<table><tr><td class=ad>Buy<td>Two<tr class=ad><td>x<tr><td>Three</table>Four") == "One\nTwo\nThree\nFour"
+    assert text("<div><span class='ad'>Buy</div><p>One</b></p></div>Two") == "One\nTwo"
