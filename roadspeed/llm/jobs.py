@@ -7,13 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadspeed.llm import exact_dedup, extraction, mixing, pieces, quality, sharding, simhash, toxicity, urls
+from roadspeed.llm import (exact_dedup, extraction, filter_audit, mixing, packing, pieces, quality, sharding, simhash,
+                            toxicity, urls)
+from roadspeed.session import stage
 
 #: Weights of the sources, in code point order, repeating.
 MIX_CYCLE = (5.0, 2.0, 1.0)
 #: The SentencePiece vocabulary, in the folder that TOKENIZER_DIR names.
 PIECE_MODEL = "piece_bpe_32k.model"
 
+#: The vocabulary that sequences are packed with, the id that ends a document, and the tokens of a sequence.
+BYTE_TOKENIZER, END_ID, SEQUENCE = "byte_bpe_50k.json", 2, 1024
+#: The letters of the audited filters.
+AUDITED = {"A": "short", "B": "monotonous", "C": "shouting", "D": "symbols", "E": "copy"}
+
 #: Which urls to allow or block whatever the model says: host and start of the path.
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 #: Shards of the corpus, shards to a rack and racks to a region.
@@ -85,3 +92,21 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of each web page."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", "html")
     return extraction.extract(pages).select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def filter_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five text filters removes from each source, in every order of them."""
+    judged = filter_audit.text_failures(_documents(spark, data_dir).select("doc_id", "source", "text"))
+    judged = filter_audit.with_labels(judged, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return filter_audit.audit_orders(judged.withColumn("part", F.coalesce("source", F.lit(""))), AUDITED)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of one length."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER)
+    pieces_of = packing.token_pieces(_documents(spark, data_dir).select("doc_id", "text"), tokenizer, END_ID, SEQUENCE)
+    spans = stage(
+        pieces_of.select(F.monotonically_increasing_id().alias("uid"), "row.doc_id", "piece", "start", "length",
+                         F.crc32("ids").alias("ids_crc32")), "token-pieces")
+    return packing.pack(spans, SEQUENCE).select(
+        "doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32", "sequence_id", "offset")
