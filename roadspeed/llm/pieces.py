@@ -17,7 +17,7 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from roadspeed.session import ship_package
 
 #: Encoded words that a task remembers, and the longest that it does.
-REMEMBERED, REMEMBERED_CHARS = 500_000, 64
+REMEMBERED, REMEMBERED_CHARS = 200_000, 64
 #: A character without a piece scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
 

@@ -59,30 +59,45 @@ def base_measures(docs: DataFrame) -> DataFrame:
         _repeated_words(F.col("words")).cast("long").alias("n_repeat_words"))
 
 
-def frequent_lines(docs: DataFrame, max_documents: int) -> DataFrame:
-    """What each text loses when frequent lines go: source, text_key, the number
-    of words n_removed and the lines' places ``gone``, counted from 0.
-
-    A line (case and white space aside) is frequent when more than
-    ``max_documents`` different texts of one source hold it.  It is removed
-    from all of them but the one with the least text_key.  So equal texts
-    count once and share one fate, and of many near copies one stays whole.
+def _plain_lines(text: Column) -> Column:
+    """The lines of a text as they are compared: case and white space aside."""
+    return F.transform(F.split(F.regexp_replace(F.lower(text), r"[\x20\x09\x0B-\x0D]+", " "), "\n"), lambda line: F.trim(line))
+
+
+def frequent_lines(docs: DataFrame, max_share: float, min_documents: int) -> DataFrame:
+    """For each source, an array ``frequent`` of its lines that too many texts hold.
+
+    A line is frequent when more than the share ``max_share`` of a source's
+    different texts hold it, and at least ``min_documents`` do.  So equal texts
+    count once, and a larger corpus of the same kind has the same frequent lines.
+    They are few: at most the lines of a mean text divided by ``max_share``.
+    ``holder`` is the least text_key that has the line.
     """
-    plain = F.regexp_replace(F.lower("text"), r"[\x20\x09\x0B-\x0D]+", " ")
-    lines = (
-        docs.select("source", F.xxhash64("text").alias("text_key"), F.posexplode(F.split(plain, "\n")).alias("at", "line"))
-        .withColumn("line", F.trim("line")).filter("line != ''")
-        .select("source", "text_key", "at", F.xxhash64("line").alias("line"),
-                (F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1).alias("n"))
-    )
-    held = stage(lines.distinct(), "lines")  # equal texts become one
-    frequent = stage(
-        held.groupBy("source", "line").agg(F.count_distinct("text_key").alias("documents"), F.min("text_key").alias("holder"))
-        .filter(F.col("documents") > max_documents)
-        .select(F.col("source").alias("of"), F.col("line").alias("frequent"), "holder"), "frequent-lines")
-    lost = held.join(frequent, (F.col("line") == F.col("frequent")) & F.col("source").eqNullSafe(F.col("of"))
-                     & (F.col("text_key") != F.col("holder")))
-    return lost.groupBy("source", "text_key").agg(F.sum("n").alias("n_removed"), F.collect_list("at").alias("gone"))
+    texts = docs.select("source", F.xxhash64("text").alias("text_key"), F.explode(_plain_lines(F.col("text"))).alias("line"))
+    held = texts.filter("line != ''").groupBy("source", F.xxhash64("line").alias("line")).agg(
+        F.count_distinct("text_key").alias("documents"), F.min("text_key").alias("holder"))
+    sizes = docs.groupBy(F.col("source").alias("of")).agg(F.count_distinct(F.xxhash64("text")).alias("texts"))
+    return (
+        held.filter(F.col("documents") >= min_documents)
+        .join(sizes, F.col("source").eqNullSafe(F.col("of")))
+        .filter(F.col("documents") > max_share * F.col("texts"))
+        .groupBy("of").agg(F.collect_list(F.struct("line", "holder")).alias("frequent")))
+
+
+def _lost_lines(text: Column, text_key: Column, frequent: Column) -> Column:
+    """Places (from 0) and words of the frequent lines in a text; null if there are none."""
+    known = F.transform(F.filter(frequent, lambda f: f["holder"] != text_key), lambda f: f["line"])
+
+    def places(lines: Column, found: Column) -> Column:
+        each = F.transform(lines, lambda line, i: F.struct(
+            F.xxhash64(line).alias("line"), i.alias("at"), (F.regexp_count(line, F.lit(" ")) + 1).alias("n")))
+        return F.filter(each, lambda x: F.array_contains(found, x["line"]))
+
+    def lost(lines: Column) -> Column:
+        return _bound(F.array_intersect(F.transform(lines, lambda line: F.xxhash64(line)), known),
+                      lambda found: F.when(F.size(found) > 0, places(lines, found)))
+
+    return F.when(F.size(known) > 0, _bound(_plain_lines(text), lost))
 
 
 def _without_lines(text: Column, gone: Column) -> Column:
@@ -94,14 +109,15 @@ def _without_lines(text: Column, gone: Column) -> Column:
     return F.when(gone.isNull(), text).otherwise(_bound(F.split(text, "\n"), rest))
 
 
-def judge_quality(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5, max_documents: int = 100,
-                  min_left: float = 0.3) -> DataFrame:
+def judge_quality(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5, max_share: float = 0.01,
+                  min_documents: int = 10, min_left: float = 0.3) -> DataFrame:
     """Judge each document by its own measures and by the lines it shares.
 
     ``base_failed``: fewer than ``min_words`` words, or more than the share
     ``max_repeated`` of them in repeated 3-word windows.  ``kept`` is false for
     these, and for depleted documents: those of whose words less than the share
-    ``min_left`` is left once frequent lines are gone (`frequent_lines`).
+    ``min_left`` is left once frequent lines are gone (`frequent_lines`).  Each
+    of these stays in one text, so that of many near copies one stays whole.
 
     ``docs`` needs source and text; all columns return in the struct ``row``,
     beside the measures, n_removed, base_failed, kept and ``text``: what is left
@@ -109,20 +125,22 @@ def judge_quality(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.
     have no words and fail.  A null source is a source.  Repeated rows get
     equal verdicts.
     """
-    lost = stage(frequent_lines(docs, max_documents).select(
-        F.col("source").alias("of"), F.col("text_key").alias("lost_key"), "n_removed", "gone"), "lost-lines")
-    judged = base_measures(docs).join(
-        lost, (F.col("text_key") == F.col("lost_key")) & F.col("source").eqNullSafe(F.col("of")), "left")
-    removed = F.coalesce("n_removed", F.lit(0)).cast("long")
+    # The frequent lines go to the documents, so that no text is shuffled while they fit a broadcast.
+    frequent = stage(frequent_lines(docs, max_share, min_documents), "frequent-lines")
+    judged = base_measures(docs).join(frequent, F.col("source").eqNullSafe(F.col("of")), "left").withColumn(
+        "lost", _lost_lines(F.col("row.text"), F.col("text_key"), F.col("frequent")))
+    removed = F.coalesce(F.aggregate("lost", F.lit(0), lambda n, x: n + x["n"]), F.lit(0)).cast("long")
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    kept = ~failed & (F.col("n_words") - removed >= min_left * F.col("n_words"))
+    judged = judged.select("*", removed.alias("n_removed"), failed.alias("base_failed"))
+    kept = ~F.col("base_failed") & (F.col("n_words") - F.col("n_removed") >= min_left * F.col("n_words"))
     return judged.select(
-        "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", removed.alias("n_removed"),
-        failed.alias("base_failed"), kept.alias("kept"),
-        F.when(kept, _without_lines(F.col("row.text"), F.col("gone"))).alias("text"))
+        "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_removed", "base_failed",
+        kept.alias("kept"),
+        F.when(kept, _without_lines(F.col("row.text"), F.transform("lost", lambda x: x["at"]))).alias("text"))
 
 
 def documents_of_quality(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` that pass `judge_quality`, their texts without frequent lines."""
-    kept = judge_quality(docs, **options).filter("kept")
-    return kept.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+    # Not a filter: Spark would evaluate it below the measures, and so compute them twice.
+    row = F.struct(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+    return judge_quality(docs, **options).select(F.explode(F.when(F.col("kept"), F.array(row))).alias("_doc")).select("_doc.*")

@@ -45,7 +45,7 @@ def test_documents_that_frequent_lines_fill_go(spark):
     elsewhere = [f"{banner}\n{words(rng, 9)}"]
     texts = filled + clean + copies + elsewhere
     docs = documents(spark, texts, ["s"] * 25 + [None])
-    rows = quality.judge_quality(docs, max_documents=4).collect()
+    rows = quality.judge_quality(docs, min_documents=5).collect()
     kept = [r.row.doc_id for r in rows if r.kept]
     assert len([i for i in kept if i < 8]) == 1  # the one that holds the lines
     assert [i for i in sorted(kept) if i >= 8] == list(range(8, 26))
@@ -58,7 +58,24 @@ def test_kept_texts_lose_their_frequent_lines(spark):
     own = [[words(rng, 40), "", words(rng, 30) + " "] for _ in range(6)]
     texts = [f"{a}\n  Read  MORE here\n{b}\n{c}\nread more\there\n" for a, b, c in own]
     docs = documents(spark, texts, ["s"] * 6)
-    rows = {r.doc_id: r.text for r in quality.documents_of_quality(docs, max_documents=4).collect()}
+    rows = {r.doc_id: r.text for r in quality.documents_of_quality(docs, min_documents=5).collect()}
     stripped = [f"{a}\n{b}\n{c}\n" for a, b, c in own]
     assert sorted(rows) == list(range(6))
     assert sum(rows[i] == stripped[i] for i in rows) == 5 and sum(rows[i] == texts[i] for i in rows) == 1  # one text keeps the line
+
+
+def test_frequent_lines_equal_a_plain_count_at_every_size(spark):
+    rng = random.Random(4)
+    common = [words(rng, 5) for _ in range(12)]
+    lines = [[rng.choice(common) if rng.random() < 0.3 else words(rng, 4) for _ in range(6)] for _ in range(120)]
+    sources = [rng.choice(["a", "b", None]) for _ in lines]
+    found = []
+    for times in (1, 3):  # the same lines in so many times the texts
+        texts = [f"\n".join([*text, words(rng, 3)]) for _ in range(times) for text in lines]
+        docs = documents(spark, texts + [None], sources * times + ["a"])
+        got = {r.of: len(r.frequent) for r in quality.frequent_lines(docs, 0.05, 2).collect()}
+        held = {s: [set(x) for x, of in zip(lines, sources) if of == s] for s in ("a", "b", None)}
+        want = {s: sum(sum(line in t for t in ts) > 0.05 * (len(ts) + (s == "a") / times) for line in common) for s, ts in held.items()}
+        assert got == want
+        found.append(got)
+    assert found[0] == found[1] and min(found[0].values()) > 0
