@@ -301,6 +301,20 @@ def matched_with_offsets(run: MatchRun) -> DataFrame:
     return run.matched_edges.join(offsets, [*run.fix_key, "edge_id"])
 
 
+def road_travel_speeds_of(run: MatchRun, slot_s: int = SLOT_S) -> DataFrame:
+    from roadspeed.operators import routes as rt
+
+    matched = matched_with_offsets(run).join(run.projected.select(*run.fix_key, "ts"), run.fix_key)
+    dist = run.network.distances(run.cfg.max_route_m, run.distance_path)
+    return rt.travel_speeds(matched, dist, run.network.graph, run.group_key, run.cfg, slot_s)
+
+
+def road_travel_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speed on each road and slot from distance driven and time taken, also on
+    roads passed between fixes, whatever speeds the devices report."""
+    return road_travel_speeds_of(flagship_run(spark, data_dir))
+
+
 def complete_routes_of(run: MatchRun) -> DataFrame:
     from roadspeed.operators import routes as rt
 

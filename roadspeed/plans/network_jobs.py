@@ -39,11 +39,15 @@ class Network:
             self._graph = net.graph_edges(self.usable, self.segments).persist()
         return self._graph
 
+    @property
+    def vertices(self) -> DataFrame:
+        return net.network_vertices(self.usable)
+
     def distances(self, max_route_m: float = 5000.0, path: str | None = None) -> DataFrame:
         """Bounded shortest-path table, saved and reused for the same network files."""
         if path is None:
             path = self._default_distance_path(max_route_m)
-        return saved_network_distances(self.spark, self.graph, path, max_route_m)
+        return saved_network_distances(self.spark, self.graph, self.vertices, path, max_route_m)
 
     def _default_distance_path(self, max_route_m: float) -> str | None:
         if not self.source_path:
@@ -54,7 +58,7 @@ class Network:
             .distinct()
             .collect()
         )
-        stamp = "|".join(sorted(f"{r[0]}:{r[1]}:{r[2]}" for r in files)) + f"|{max_route_m}|with-last-edge"
+        stamp = "|".join(sorted(f"{r[0]}:{r[1]}:{r[2]}" for r in files)) + f"|{max_route_m}|with-middle"
         digest = hashlib.sha1(stamp.encode()).hexdigest()[:16]
         return f"{checkpoint_root(self.spark)}/network_distances/{digest}"
 
@@ -79,7 +83,7 @@ def network_vertex_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def network_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Graph nodes with position and degrees."""
     prepare(spark)
-    return net.network_vertices(load_network(spark, data_dir).usable)
+    return load_network(spark, data_dir).vertices
 
 
 def edge_segments(spark: SparkSession, data_dir: str) -> DataFrame:

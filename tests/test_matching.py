@@ -111,7 +111,7 @@ def test_candidates_equal_cross_join(spark, sf0001):
 def test_distances_equal_dijkstra(spark, sf0001):
     usable = net.usable_edges(road_edges(spark, sf0001))
     graph = net.graph_edges(usable, net.edge_segments(usable))
-    got = {(r.src, r.dst): r.dist_m for r in network_distances(graph, 1500.0).collect()}
+    got = {(r.src, r.dst): r.dist_m for r in network_distances(graph, net.network_vertices(usable), 1500.0).collect()}
     adj = {}
     for r in graph.collect():
         if r.source != r.target:
