@@ -96,7 +96,9 @@ def network_distances(graph: DataFrame, nodes: DataFrame, max_route_m: float = 5
                     yield out
 
     loose = graph.filter((F.col("source") != F.col("target")) & (F.col("length_m") <= max_route_m))
-    tiles = _tiled(loose, nodes, max_route_m, tile_m).repartition("tx", "ty").sortWithinPartitions("tx", "ty")
+    # A stated number of partitions: by their few bytes, Spark would search all tiles in one task.
+    tasks = int(graph.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = _tiled(loose, nodes, max_route_m, tile_m).repartition(tasks, "tx", "ty").sortWithinPartitions("tx", "ty")
     return tiles.mapInPandas(search, DISTANCES)
 
 

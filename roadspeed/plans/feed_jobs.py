@@ -166,7 +166,7 @@ def run_road_speeds_job(spark: SparkSession, lines_glob: str, network_path: str,
     points = tr.trajectory_points(fd.accepted_fixes(parsed), tcfg, keep_bucket=True)
     network = Network(spark, spark.read.parquet(network_path), source_path=network_path)
     run = MatchRun(points, network, mcfg)
-    rs.write_speeds(sp.edge_slot_speeds(matched_fixes(run, "source_day"), slot_s, "source_day"), days, out_path)
+    rs.write_speeds(sp.edge_slot_speeds(matched_fixes(run, "source_day"), slot_s, "source_day"), days, out_path, slot_s)
     run.release()
     parsed.unpersist()
     return rs.read_speeds(spark, out_path)

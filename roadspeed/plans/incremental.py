@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from roadspeed.config import SLOT_S, MatchConfig, TrajectoryConfig
 from roadspeed.operators import trajectories as tr
@@ -19,13 +18,14 @@ from roadspeed.plans.network_jobs import Network, load_network
 from roadspeed.schemas import SPEED_COLUMNS
 from roadspeed.session import prepare, scratch_path
 from roadspeed.sources.results import read_speeds, write_speeds
+from roadspeed.sources.runs import stored_keys
 from roadspeed.sources.tables import gps_fixes
 
 
 def committed_days(spark: SparkSession, state_dir: str) -> set:
     try:
-        return {r.source_day for r in spark.read.parquet(f"{state_dir}/replaced").select("source_day").collect()}
-    except AnalysisException:
+        return {r.source_day for r in stored_keys(spark, state_dir).collect()}
+    except FileNotFoundError:
         return set()
 
 
@@ -34,7 +34,7 @@ def process_day(spark: SparkSession, fixes: DataFrame, day, network: Network, st
     """Run one source day through road speeds and add it to the table."""
     batch = fixes.filter(F.col("source_day") == F.lit(day))
     run = MatchRun(tr.trajectory_points(batch, tcfg, keep_bucket=True), network, mcfg)
-    write_speeds(road_speeds_of(run, slot_s).withColumn("source_day", F.lit(day)), [day], state_dir)
+    write_speeds(road_speeds_of(run, slot_s).withColumn("source_day", F.lit(day)), [day], state_dir, slot_s)
     run.release()
 
 
@@ -56,7 +56,7 @@ def run_incremental(spark: SparkSession, fixes: DataFrame, network: Network, sta
         process_day(spark, fixes, day, network, state_dir, tcfg, mcfg, slot_s)
     try:
         return read_speeds(spark, state_dir).select(*SPEED_COLUMNS)
-    except AnalysisException:
+    except FileNotFoundError:
         return spark.createDataFrame([], "edge_id bigint, slot bigint, avg_speed double, n_points bigint")
 
 

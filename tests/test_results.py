@@ -1,13 +1,16 @@
 """Stored speeds, quarantined lines and the text form of speeds."""
 
 import gzip
+import re
 from datetime import date
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from roadspeed.operators.speeds import parse_speed_text, speeds_to_text
 from roadspeed.plans.feed_jobs import run_road_speeds_job
 from roadspeed.sources.results import read_speeds, upsert_stored_speeds, write_quarantine, write_speeds
+from roadspeed.sources import runs
 from roadspeed.sources.runs import current_rows
 
 DAY2, DAY3 = date(2019, 4, 2), date(2019, 4, 3)
@@ -76,3 +79,30 @@ def test_job_run_day_by_day_keeps_all_days(spark, sf0001, tmp_path):
     counts = [run(day).agg({"n_points": "sum"}).first()[0] for day in [*days, days[0]]]
     assert 0 < counts[0] < counts[1] == counts[2]
     assert current_rows(spark, f"{tmp_path}/speeds").select("source_day").distinct().count() == 2
+
+
+def test_reading_a_day_opens_only_its_files_and_merged_runs_hold_the_same(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runs, "MERGE_RUNS", 3)
+    table, midnight = str(tmp_path / "speeds"), 5181408  # the first slot of 2019-04-05
+    schema = "source_day date, edge_id long, slot long, avg_speed double, n_points long"
+    for run, day in enumerate([DAY2, DAY3, DAY2, DAY3]):
+        rows = [(day, 1, midnight - 1 - run, 10.0, 1), (day, 2, midnight + run, float(run), 2)]
+        write_speeds(spark.createDataFrame(rows, schema), [day], table)
+    late = [(2, midnight + 2, 2.0, 2), (2, midnight + 3, 3.0, 2)]
+    assert sorted(map(tuple, read_speeds(spark, table).collect())) == [(1, midnight - 4, 10.0, 1), (1, midnight - 3, 10.0, 1), *late]
+    assert len(list((tmp_path / "speeds" / "rows").glob("run=*/day=2019-04-05"))) == 5
+    assert [len(r.runs) for r in spark.read.parquet(f"{table}/versions").sort("version").collect()] == [1, 2, 3, 1, 2]
+
+    of_day = read_speeds(spark, table, [date(2019, 4, 5)])
+    assert sorted(map(tuple, of_day.collect())) == late
+    plan = of_day._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*day#", plan)
+
+
+def test_runs_that_died_have_no_effect(spark, tmp_path):
+    table = str(tmp_path)
+    upsert_stored_speeds(spark.createDataFrame([(1, 10, 20.0, 1)], "edge_id long, slot long, avg_speed double, n_points long"), table)
+    # made up: a run that ended before its version was written, and one that ended while it was
+    spark.createDataFrame([(1, 10)], "edge_id long, slot long").write.parquet(f"{table}/replaced/run=9000000000000000000")
+    (tmp_path / "versions" / "version=9000000000000000000" / "_temporary").mkdir(parents=True)
+    assert [tuple(r) for r in current_rows(spark, table).collect()] == [(1, 10, 20.0, 1)]
