@@ -82,3 +82,35 @@ def slowest_edges(speeds: DataFrame, min_points: int = 20, k: int = 10, slot_s:
         .filter(F.col("rank") <= k)
         .select("day", F.col("rank").cast("int"), "edge_id", "avg_speed", "n_points")
     )
+
+
+def complete_speeds(speeds: DataFrame, edges: DataFrame, slot_s: int = SLOT_S) -> DataFrame:
+    """A speed for each edge and each slot of every UTC day that has any, and its ``basis``.
+
+    ``observed`` rows are those of ``speeds``.  Other slots have no points and the
+    mean of the first group of fixes that has any: the edge's in that slot of the
+    day on other days (``time_of_day``), all of the edge (``edge``), or all of the
+    network (``network``).  ``speeds`` is read several times, so it should be a
+    stored table; ``edges`` has the edge_id of each road.  ``slot_s`` divides a day.
+
+    Means are joined before the days are filled in, so only the observed speeds
+    meet the full grid.
+    """
+    per_day = 86_400 // slot_s
+    mean = (F.sum(F.col("avg_speed") * F.col("n_points")) / F.sum("n_points"))
+    days = [r.day for r in speeds.select(F.floor(F.col("slot") / per_day).cast("long").alias("day")).distinct().collect()]
+    overall = speeds.agg(mean).first()[0]
+    time = F.pmod(F.col("slot"), F.lit(per_day)).alias("time")
+    usual = (
+        edges.select("edge_id").distinct()
+        .join(speeds.groupBy("edge_id").agg(mean.alias("of_edge")), "edge_id", "left")
+        .withColumn("time", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(per_day - 1).cast("long"))))
+        .join(speeds.groupBy("edge_id", time).agg(mean.alias("of_time")), ["edge_id", "time"], "left"))
+    day = F.explode(F.array(*map(F.lit, days)).cast("array<bigint>"))
+    grid = usual.withColumn("_day", day).withColumn("slot", F.col("_day") * per_day + F.col("time"))
+    seen = F.col("n_points").isNotNull()
+    basis = (F.when(seen, "observed").when(F.col("of_time").isNotNull(), "time_of_day")
+             .when(F.col("of_edge").isNotNull(), "edge").otherwise("network"))
+    return grid.join(speeds.select(*SPEED_COLUMNS), ["edge_id", "slot"], "left").select(
+        "edge_id", "slot", F.coalesce("avg_speed", "of_time", "of_edge", F.lit(overall)).alias("avg_speed"),
+        F.coalesce("n_points", F.lit(0)).cast("long").alias("n_points"), basis.alias("basis"))

@@ -9,6 +9,7 @@ from roadspeed.config import SLOT_S
 from roadspeed.functions.timecols import slot_of
 from roadspeed.operators import trajectories as tr
 from roadspeed.operators.fixes import is_occupied
+from roadspeed.operators.trips import passenger_trips, trip_flows
 from roadspeed.schemas import FEED_COLUMNS, FIX_COLUMNS
 from roadspeed.session import prepare
 from roadspeed.sources.tables import gps_fixes
@@ -139,3 +140,9 @@ def approx_sampling_interval_quantiles(spark: SparkSession, data_dir: str, accur
     return gaps.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("n_gaps"), q.alias("_q")).select(
         "vehicle_id", "n_gaps", F.col("_q")[0].alias("p50_s"), F.col("_q")[1].alias("p90_s")
     )
+
+
+def passenger_trip_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where passengers travel: trips between areas by hour of day, with their mean duration."""
+    prepare(spark)
+    return trip_flows(passenger_trips(gps_fixes(spark, data_dir)))

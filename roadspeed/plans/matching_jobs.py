@@ -13,7 +13,7 @@ from roadspeed.operators import speeds as sp
 from roadspeed.operators import trajectories as tr
 from roadspeed.plans.network_jobs import Network, load_network
 from roadspeed.plans.trajectory_jobs import projected_points
-from roadspeed.session import prepare
+from roadspeed.session import prepare, stage
 from roadspeed.sources.tables import gps_fixes, read_table
 
 TRAJ_KEY = ["vehicle_id", "traj_seq"]
@@ -160,6 +160,12 @@ def road_speeds(spark: SparkSession, data_dir: str, tcfg: TrajectoryConfig = Tra
     return road_speeds_of(flagship_run(spark, data_dir, tcfg, mcfg), slot_s)
 
 
+def complete_speed_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A speed for every road in every slot of the observed days; gaps are estimated and marked."""
+    run = flagship_run(spark, data_dir)
+    return sp.complete_speeds(stage(road_speeds_of(run), "road-speeds"), run.network.usable)
+
+
 def road_speeds_with_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Road speeds of the whole fleet, with the vehicles that report without a
     break: one trajectory of theirs can span days, and is matched in blocks."""
