@@ -13,13 +13,16 @@ class TrajectoryConfig:
     min_points: trajectories with fewer fixes are dropped.
     wrap_days: legacy rule that reduces each gap modulo one day first.
     bucket_s: width of the time buckets used to spread one vehicle's fixes
-        over many tasks; it changes only the physical plan, never the result.
+        over many tasks.
+    bucket_rows: a bucket with more fixes of one vehicle is cut finer.  Both
+        change only the physical plan, never the result.
     """
 
     gap_s: float = 180.0
     min_points: int = 3
     wrap_days: bool = False
     bucket_s: int = 3600
+    bucket_rows: int = 100_000
 
     def with_(self, **kw) -> "TrajectoryConfig":
         return replace(self, **kw)

@@ -2,7 +2,8 @@
 
 A plate can hold a large share of all rows (placeholder plates are sent by
 many terminals at once), so nothing here partitions by vehicle alone.  Rows
-are spread over ``(vehicle_id, time bucket)`` and every quantity that crosses
+are spread over ``(vehicle_id, time bucket)``, where a bucket that holds many
+rows is cut finer, and every quantity that crosses
 a bucket boundary -- the gap to the previous fix, the length and numbering of
 a trajectory that spans buckets -- is carried by a per-bucket summary table.
 Summaries have one row per vehicle and bucket, so the windows over them are
@@ -16,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadspeed.config import TrajectoryConfig
-from roadspeed.functions.timecols import time_bucket
 from roadspeed.operators.fixes import usable_for_trajectories
 from roadspeed.schemas import FIX_COLUMNS
 
@@ -26,13 +26,33 @@ ORDER = ["ts", "lon", "lat", "speed"]
 TIE_BREAK = ["direction", "status", "device", "recv_ts", "source_day", "taxi_type",
              "company", "pstatus", "warning", "cardno", "color"]
 DAY_US = 86_400_000_000
+#: Into how many parts a time bucket can be cut at most.
+FINEST = 1_000_000
 
 
 def _order_cols(df: DataFrame) -> list[Column]:
     return [F.col(c) for c in ORDER + [c for c in TIE_BREAK if c in df.columns]]
 
 
-def with_time_gap(fixes: DataFrame, bucket_s: int = 3600) -> DataFrame:
+def with_bucket(df: DataFrame, bucket_s: int, bucket_rows: int) -> DataFrame:
+    """Add ``_b``, a bucket number that grows with ``_t`` (epoch micros).
+
+    Buckets are ``bucket_s`` wide.  Where a vehicle has more than ``bucket_rows``
+    rows in one, the time between its first and last row is cut into equal spans.
+    """
+    width = bucket_s * 1_000_000
+    wide = F.floor(F.col("_t") / width).cast("long")
+    full = (
+        df.groupBy(F.col("vehicle_id").alias("_of"), wide.alias("_wide"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_from"), (F.max("_t") - F.min("_t") + 1).alias("_span"))
+        .filter(F.col("_n") > bucket_rows)
+        .select("_of", "_wide", "_from", "_span", F.least(F.ceil(F.col("_n") / bucket_rows), F.lit(FINEST)).alias("_parts")))
+    part = F.coalesce(F.floor((F.col("_t") - F.col("_from")) / F.col("_span") * F.col("_parts")), F.lit(0))
+    return df.join(full, (F.col("vehicle_id") == F.col("_of")) & (wide == F.col("_wide")), "left").withColumn(
+        "_b", wide * FINEST + part.cast("long")).drop(*full.columns)
+
+
+def with_time_gap(fixes: DataFrame, bucket_s: int = 3600, bucket_rows: int = 100_000) -> DataFrame:
     """Add ``gap_us``: microseconds since the vehicle's previous fix in fix order.
 
     Null for a vehicle's first fix, 0 for a repeat of the same time.  Also adds
@@ -40,7 +60,7 @@ def with_time_gap(fixes: DataFrame, bucket_s: int = 3600) -> DataFrame:
     the fix's place in its bucket.  Later windows order by that place: a second
     sort may put equal fixes in another order than the one the gaps come from.
     """
-    df = fixes.withColumn("_t", F.unix_micros("ts")).withColumn("_b", time_bucket(F.col("ts"), bucket_s))
+    df = with_bucket(fixes.withColumn("_t", F.unix_micros("ts")), bucket_s, bucket_rows)
     last_in_bucket = df.groupBy("vehicle_id", "_b").agg(F.max("_t").alias("_last_t"))
     by_bucket = Window.partitionBy("vehicle_id").orderBy("_b")
     prev_bucket = last_in_bucket.select(
@@ -70,16 +90,17 @@ def _break_flag(cfg: TrajectoryConfig) -> Column:
 
 
 def split_trajectories(fixes: DataFrame, cfg: TrajectoryConfig = TrajectoryConfig(),
-                       keep_bucket: bool = False) -> DataFrame:
+                       keep_bucket: bool = False, columns: list[str] | None = None) -> DataFrame:
     """Cut usable occupied fixes into numbered trajectories of at least ``min_points``.
 
-    Returns all input columns plus ``traj_seq`` (kept trajectories of a vehicle
+    Returns all input columns, or only ``columns`` (vehicle_id, ts, lon, lat and
+    speed at least), so that no others are shuffled, plus ``traj_seq`` (kept trajectories of a vehicle
     from 0 in time order) and ``point_idx`` (fixes of a trajectory from 0).
     Out-of-range coordinates are kept; they count towards the minimum.
     """
     minp = int(cfg.min_points)
-    base_cols = [c for c in fixes.columns]
-    d = with_time_gap(usable_for_trajectories(fixes), cfg.bucket_s).withColumn("_brk", _break_flag(cfg))
+    base_cols = columns or fixes.columns
+    d = with_time_gap(usable_for_trajectories(fixes).select(*base_cols), cfg.bucket_s, cfg.bucket_rows).withColumn("_brk", _break_flag(cfg))
 
     w = Window.partitionBy("vehicle_id", "_b").orderBy("_rn")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -195,6 +216,12 @@ def trajectory_points(fixes: DataFrame, cfg: TrajectoryConfig = TrajectoryConfig
     return split_trajectories(fixes.select(*cols), cfg, keep_bucket=keep_bucket)
 
 
+def points_to_match(fixes: DataFrame, cfg: TrajectoryConfig = TrajectoryConfig(), *columns: str) -> DataFrame:
+    """Trajectories with only what map matching and speeds need, and further ``columns``."""
+    needed = ["vehicle_id", *ORDER, *columns]
+    return split_trajectories(fixes, cfg, keep_bucket=True, columns=needed)
+
+
 def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list[str],
                   bucket: str = "_b", prefix: str = "prev_") -> DataFrame:
     """Add the previous row's ``values`` within ``keys`` in ``order``.

@@ -138,7 +138,7 @@ def feed_match_run(lines: DataFrame, network: Network, tcfg: TrajectoryConfig =
                    mcfg: MatchConfig = MatchConfig()) -> MatchRun:
     # Parsed once and kept: the accept filter would otherwise re-split each line per checked field.
     fixes = fd.accepted_fixes(fd.parse_feed(spread(lines)).persist())
-    points = tr.trajectory_points(fixes, tcfg, keep_bucket=True)
+    points = tr.points_to_match(fixes, tcfg)
     return MatchRun(points, network, mcfg)
 
 
@@ -163,7 +163,7 @@ def run_road_speeds_job(spark: SparkSession, lines_glob: str, network_path: str,
     parsed = fd.parse_feed(lines).persist()
     days = [r.source_day for r in parsed.select("source_day").distinct().collect()]
     rs.write_quarantine(fd.rejected_lines(parsed), days, quarantine_path)
-    points = tr.trajectory_points(fd.accepted_fixes(parsed), tcfg, keep_bucket=True)
+    points = tr.points_to_match(fd.accepted_fixes(parsed), tcfg, "source_day")
     network = Network(spark, spark.read.parquet(network_path), source_path=network_path)
     run = MatchRun(points, network, mcfg)
     rs.write_speeds(sp.edge_slot_speeds(matched_fixes(run, "source_day"), slot_s, "source_day"), days, out_path, slot_s)

@@ -33,7 +33,7 @@ def process_day(spark: SparkSession, fixes: DataFrame, day, network: Network, st
                 tcfg: TrajectoryConfig, mcfg: MatchConfig, slot_s: int = SLOT_S) -> None:
     """Run one source day through road speeds and add it to the table."""
     batch = fixes.filter(F.col("source_day") == F.lit(day))
-    run = MatchRun(tr.trajectory_points(batch, tcfg, keep_bucket=True), network, mcfg)
+    run = MatchRun(tr.points_to_match(batch, tcfg), network, mcfg)
     write_speeds(road_speeds_of(run, slot_s).withColumn("source_day", F.lit(day)), [day], state_dir, slot_s)
     run.release()
 

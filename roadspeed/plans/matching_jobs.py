@@ -110,7 +110,7 @@ def flagship_run(spark: SparkSession, data_dir: str, tcfg: TrajectoryConfig = Tr
                  mcfg: MatchConfig = MatchConfig(), fixes: DataFrame | None = None) -> MatchRun:
     prepare(spark)
     fixes = gps_fixes(spark, data_dir) if fixes is None else fixes
-    points = tr.trajectory_points(fixes, tcfg, keep_bucket=True)
+    points = tr.points_to_match(fixes, tcfg)
     return MatchRun(points, load_network(spark, data_dir), mcfg)
 
 

@@ -76,8 +76,8 @@ def test_status_rules_and_repeats(spark):
     assert len(got) == 5 and [p for _, _, p, _, _ in got] == [0, 1, 2, 3, 4]
 
 
-@pytest.mark.parametrize("bucket_s", [1, 60, 3600, 10**7])
-def test_matches_brute_force_for_any_bucket_width(spark, bucket_s):
+@pytest.mark.parametrize("bucket_s,bucket_rows", [(1, 10**5), (60, 10**5), (3600, 10**5), (10**7, 10**5), (10**7, 5), (600, 20)])
+def test_matches_brute_force_for_any_bucket_width(spark, bucket_s, bucket_rows):
     rnd = random.Random(7)
     rows = []
     for v in range(6):
@@ -89,7 +89,7 @@ def test_matches_brute_force_for_any_bucket_width(spark, bucket_s):
     rows += [fix("HOT", i * 7.0 + (i % 3) * 0.25, lon=113.9 + (i % 5) / 1000) for i in range(400)]
     rnd.shuffle(rows)
     df = frame(spark, rows).repartition(5)
-    assert result(trajectory_points(df, TrajectoryConfig(bucket_s=bucket_s))) == cut(rows)
+    assert result(trajectory_points(df, TrajectoryConfig(bucket_s=bucket_s, bucket_rows=bucket_rows))) == cut(rows)
 
 
 def test_gap_first_fix_null_and_repeat_zero(spark):
@@ -118,3 +118,11 @@ def test_repeated_fixes_stay_together_when_sorts_spill():
     root = Path(__file__).resolve().parents[1]
     run = subprocess.run([sys.executable, "-c", SPILLING_RUN], cwd=root, capture_output=True, text=True, timeout=300)
     assert run.returncode == 0, run.stderr[-2000:]
+
+
+def test_full_buckets_are_cut_so_that_none_holds_a_plates_hour(spark):
+    rows = [fix("HOT", i * 3.6) for i in range(1000)] + [fix("B", i * 360.0) for i in range(10)]
+    sizes = {}
+    for r in with_time_gap(frame(spark, rows), 3600, 50).groupBy("vehicle_id", "_b").count().collect():
+        sizes.setdefault(r.vehicle_id, []).append(r["count"])
+    assert max(sizes["HOT"]) <= 51 and len(sizes["B"]) <= 2
