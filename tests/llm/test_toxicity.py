@@ -46,3 +46,26 @@ def test_held_out_documents(spark):
     assert all(i < 500 for r in rows for i in r.evidence)
     assert toxicity.score_toxicity(docs, labels.limit(0)).filter("score = 0.5").count() == len(texts)
     assert toxicity.score_toxicity(docs.limit(0), labels).count() == 0
+
+
+def test_whole_words_are_read():
+    def read(text):
+        return set(toxicity.terms(text))
+
+    assert {"idiot ", "idio", "idiot"} == read("Idiot!") and "idiot " not in read("idiotic idiom")
+    assert len(read("connard") & read("connaitre")) == 2 and "connard " not in read("connaitre")
+    assert {"大傻瓜", "瓜"} <= read("你是一个大傻瓜")
+    assert toxicity.terms("scum scum, SCUM") == {"scum ": 3, "scum": 3, "2 scum ": 1, "2 scum": 1}
+    assert not toxicity.terms(None) and not toxicity.terms("12 _ !")
+    long = "a" * 1_000_000
+    assert len(toxicity.terms(long)) == 10
+    known = toxicity.Vocabulary(["el ", "scum", "2 scum", "2 ele ", "傻"])
+    for text in ("el scumbag scum", "ele scu ele", "大傻瓜 el", long):
+        assert toxicity.terms(text, known) == {t: n for t, n in toxicity.terms(text).items() if t in known}
+
+
+def test_telling_terms_equal_a_direct_count(spark):
+    rows = [(i % 2, [(t, 1) for t in ("all", "odd" if i % 2 else "even", f"of {i % 3}", f"only {i}")]) for i in range(60)]
+    table = spark.createDataFrame(rows, f"toxic int, terms {toxicity.COUNTS}")
+    assert sorted(toxicity._telling_terms(table, 20.0)) == ["even", "odd"]
+    assert toxicity._telling_terms(table.filter("toxic = 1"), 20.0) == []
