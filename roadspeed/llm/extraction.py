@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import html as entities
 import re
-from collections import Counter
+from bisect import bisect_right
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,9 +15,11 @@ from xxhash import xxh64_intdigest
 from roadspeed.llm.urls import host_and_path
 from roadspeed.session import ship_package, stage
 
-TOKEN = re.compile(
+#: Up to the end of a tag, which is not in quotes; and where quotes do not close, the next one.
+QUOTED, UNQUOTED = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>""", r"[^>]*+(?:>|\Z)"
+TOKEN, LOOSE_TOKEN = (re.compile(
     r"<!--.*?(?:-->|\Z)|<!.*?(?:>|\Z)|<(?P<raw>script|style|noscript|template|textarea)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<name>[a-z][a-z0-9-]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|(?P<text>[^<]+|<)", re.S | re.I)
+    rf"|<(?P<end>/?)(?P<name>[a-z][a-z0-9-]*+)(?P<rest>{rest})|(?P<open></?[a-z])|(?P<text>[^<]+|<)", re.S | re.I) for rest in (QUOTED, UNQUOTED))
 MARK = re.compile(r"""(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
 #: Elements that hold a page's main text.
@@ -30,6 +33,9 @@ CHROME_NAMES = set(
     "main-nav site-nav nav-menu main-menu site-header site-footer page-footer left-sidebar right-sidebar ad-banner ad-slot ad-container "
     "cookie-notice cookie-banner cookie-consent newsletter-signup share-buttons social-share social-links related-posts related-articles "
     "comment-list comments-area comment-form search-form".split())
+#: Words of the notices that a site repeats inside its articles.
+NOTICE = re.compile(r"\b(?:cookies?|newsletter|subscribe|sign up|log in|privacy policy|terms of use|advertisement|sponsored)\b", re.I)
+HEADINGS = set("h1 h2 h3 h4 h5 h6 hgroup".split())
 #: Elements that run on within a line of text.
 INLINE = set("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
@@ -50,8 +56,18 @@ CLOSES |= {name: [(TABLE_PARTS, {"table"})] for name in ("thead", "tbody", "tfoo
 
 def tokens(page: str):
     """(kind, token, name) for each tag and text.  An opening tag's token has
-    its class, id and role; comments, scripts and styles are left out."""
-    for m in TOKEN.finditer(page):
+    its class, id and role; comments, scripts and styles are left out.
+
+    From the first tag that its quotes leave open to the end of the page, tags
+    end at the next ">", whatever is quoted.  So no text is read twice.  A page
+    that breaks off in a tag ends before it.
+    """
+    at, pattern = 0, TOKEN
+    while m := pattern.match(page, at):
+        if m["open"]:
+            pattern = LOOSE_TOKEN
+            continue
+        at = m.end()
         if m["text"]:
             yield "text", m["text"], ""
         elif m["name"]:
@@ -124,41 +140,50 @@ def _is_chrome(token: str, name: str) -> bool:
     return name in CHROME or not CHROME_NAMES.isdisjoint(re.split(r"[\s=>]+", token.partition(" ")[2].lower()))
 
 
+def _is_content(token: str, name: str) -> bool:
+    return name in CONTENT or "role=main" in token
+
+
 def nesting(parts: list[tuple[str, str, str]]) -> list[int]:
     """For each of the `tokens` of a page, the place of the opening tag whose
     element it stands in, or -1.  An element without a closing tag ends where
     HTML lets it be left out, or with its parent."""
     within: list[int] = []
     opened: list[int] = []
-    count: Counter = Counter()  # open elements of each name
+    levels: dict[str, list[int]] = defaultdict(list)  # where in ``opened`` the elements of each name are
+    blocks = [-1]  # and where those are that do not run on within a line
+
+    def top(names: set[str]) -> int:
+        return max((levels[n][-1] for n in names if levels[n]), default=-1)
 
-    def close(at: int) -> None:
-        count.subtract(parts[k][2] for k in opened[at:])
-        del opened[at:]
+    def close(level: int) -> None:
+        while len(opened) > level:
+            name = parts[opened.pop()][2]
+            levels[name].pop()
+            if name not in INLINE:
+                blocks.pop()
 
     for place, (kind, _, name) in enumerate(parts):
         if kind == "start":
             for closed, stop in CLOSES.get(name, ()):
-                if any(count[c] for c in closed):
-                    end = len(opened)
-                    for at in range(len(opened) - 1, -1, -1):
-                        other = parts[opened[at]][2]
-                        if other in closed:
-                            end = at
-                        elif other in stop:
-                            break
-                    close(end)
-        elif kind == "end" and count[name] and name not in ("html", "body"):
-            stop = {"table"} if name in TABLE_PARTS else SCOPE
-            at = len(opened) - 1
-            while (other := parts[opened[at]][2]) != name and (other in INLINE if name in INLINE else other not in stop or name == "table"):
-                at -= 1
-            if other == name:
-                close(at)
+                if any(levels[c] for c in closed):
+                    border = top(stop)
+                    close(min((levels[c][bisect_right(levels[c], border)] for c in closed if levels[c] and levels[c][-1] > border),
+                              default=len(opened)))
+        elif kind == "end" and levels[name] and name not in ("html", "body"):
+            level = levels[name][-1]
+            if name in INLINE:
+                border = blocks[-1]
+            else:
+                border = -1 if name == "table" else top({"table"} if name in TABLE_PARTS else SCOPE)
+            if level >= border:
+                close(level)
         within.append(opened[-1] if opened else -1)
         if kind == "start" and name not in EMPTY:
+            levels[name].append(len(opened))
+            if name not in INLINE:
+                blocks.append(len(opened))
             opened.append(place)
-            count[name] += 1
     return within
 
 
@@ -167,7 +192,9 @@ def main_text(page: str, frames: set[int], fixed: set[int]) -> str:
 
     If the page has a content element (one that frames the host's pages, if
     there is any), its text is taken, otherwise all text but the template's.
-    Menus, notices, comments and the like are left out wherever they stand.
+    Menus, notices, comments and the like are left out wherever they stand; so
+    are fixed texts inside the content that read like a notice.  Of a content
+    element's own header, the headings are kept.
     If all content elements stand in such elements, those hold the page and
     are not left out.
     """
@@ -183,15 +210,20 @@ def main_text(page: str, frames: set[int], fixed: set[int]) -> str:
 
     starts = [(k, token, name) for k, (kind, token, name) in enumerate(parts) if kind == "start"]
     chrome = {k for k, token, name in starts if _is_chrome(token, name)}
+    in_content = inherited({k for k, token, name in starts if _is_content(token, name)})
+    own_headers = {k for k, token, name in starts if name == "header" and in_content[k] and not _is_chrome(token, "")}
+    chrome -= own_headers
+    in_header, in_heading = inherited(own_headers), inherited({k for k, _, name in starts if name in HEADINGS})
     skipped = inherited(chrome)
-    content = [k for k, token, name in starts if name in CONTENT or "role=main" in token]
+    content = [k for k, token, name in starts if _is_content(token, name)]
     if content and all(skipped[k] for k in content):
         content = [k for k in content if k not in chrome] or content
+        around: set[int] = set()
         for k in content:
-            while k >= 0:
-                chrome.discard(k)
+            while k >= 0 and k not in around:
+                around.add(k)
                 k = within[k]
-        skipped = inherited(chrome)
+        skipped = inherited(chrome - around)
     content = [k for k in content if not skipped[k]]
     content = [k for k in content if key(parts[k][1]) in frames] or content
     inside = inherited(set(content))
@@ -199,13 +231,13 @@ def main_text(page: str, frames: set[int], fixed: set[int]) -> str:
 
     def end_block() -> None:
         text = plain("".join(line))
-        if text and (content or key(f"={text}") not in fixed):
+        if text and (key(f"={text}") not in fixed or (content and not NOTICE.search(text))):
             blocks.append(text)
         line.clear()
 
     for (kind, token, name), parent in zip(parts, within):
         if kind == "text":
-            if not skipped[parent] and (inside[parent] or not content):
+            if not skipped[parent] and (inside[parent] or not content) and (in_heading[parent] or not in_header[parent]):
                 line.append(token)
         elif name == "br":
             line.append(" ")

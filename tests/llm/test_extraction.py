@@ -1,5 +1,9 @@
 """The article is found and nothing else; templates come from the host's pages."""
 
+import random
+import time
+from collections import Counter, defaultdict
+
 from roadspeed.llm import extraction
 
 #: A made-up page with the parts that surround an article.
@@ -57,3 +61,51 @@ def test_skipped_elements_without_closing_tags_end():
     assert text("<article><p class='ad'>Buy<p>One<ul><li class='share'>x<ul><li>y</ul><li>Two</ul><p>Three</article>") == "One\nTwo\nThree"
     assert text("<div><p class=ad>Buy</div>One<table><tr><td class=ad>Buy<td>Two<tr class=ad><td>x<tr><td>Three</table>Four") == "One\nTwo\nThree\nFour"
     assert text("<div><span class='ad'>Buy</div><p>One</b></p></div>Two") == "One\nTwo"
+
+
+def test_notices_and_headlines_in_the_article():
+    page = ("<article><header><h1>Title</h1><p>By me</p></header><p>We use cookies. Accept?</p><p>Shared.</p><p>Body</p></article>"
+            "<header><h1>Site</h1></header>")
+    fixed = {extraction.key(f"={t}") for t in ("We use cookies. Accept?", "Shared.")}
+    assert extraction.main_text(page, set(), fixed) == "Title\nShared.\nBody"
+    assert extraction.main_text(page, set(), set()) == "Title\nWe use cookies. Accept?\nShared.\nBody"
+
+
+def test_odd_markup_takes_linear_time():
+    def text(page):
+        return extraction.main_text(page, set(), set())
+
+    started = time.monotonic()
+    for part in ("<div ", '<a b="', "<a '>'", "<div>", "<p>", "</b>", "<!--", "<script ", "<ul><li>", "<table><td>", "<article class=ad>"):
+        text("<article><p>x</p>" + part * (1_000_000 // len(part)))
+    assert time.monotonic() - started < 120
+    assert text('<p>One</p><a title="x>Two</a><p>Three') == "One\nTwo\nThree"
+    assert text("<p>One <b>two</b> 1 < 2 <a hre") == "One two 1 < 2"
+
+
+def random_page(rng, names, length):
+    return "".join(rng.choice(("<{}>", "</{}>", "<{}>", "text {} ")).format(rng.choice(names)) for _ in range(length))
+
+
+def test_template_equals_direct_deduction(spark):
+    """Compare with whole occurrence vectors, gathered for every token."""
+    rng = random.Random(4)
+    names = ["div", "p", "b", "nav", "h1"]
+    rows = []
+    for host in ("a", "b", "c"):
+        frame = [random_page(rng, names, 12) for _ in range(3)]
+        rows += [(host, i, frame[0] + f"<i>{i}</i>" * rng.randint(0, 2) + frame[1] + random_page(rng, names, rng.randint(0, 2)) + frame[2]) for i in range(8)]
+    expected = {}
+    for host in ("a", "b", "c"):
+        vectors = defaultdict(lambda: [0] * 8)
+        for _, i, page in (r for r in rows if r[0] == host):
+            for kind, token, name in extraction.tokens(page):
+                if kind != "text" or token.strip():
+                    vectors[(kind, f"={extraction.plain(token)}" if kind == "text" else token, name)][i] += 1
+        common = {t: tuple(v) for t, v in vectors.items() if sum(map(bool, v)) >= 0.9 * 8}
+        frames = [t for (kind, t, name), v in common.items() if kind == "start" and common.get(("end", f"</{name}>", name)) == v]
+        fixed = [t for (kind, t, _), v in common.items() if kind == "text" and max(v) == 1]
+        expected[host] = Counter(map(extraction.key, frames)), Counter(map(extraction.key, fixed))
+    got = extraction.deduce_templates(spark.createDataFrame(rows, "host string, page long, html string")).collect()
+    assert {r.host: (Counter(r.frames), Counter(r.fixed)) for r in got} == {h: e for h, e in expected.items()}
+    assert any(e[0] for e in expected.values()) and any(e[1] for e in expected.values())
