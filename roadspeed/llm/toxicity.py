@@ -8,6 +8,7 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -174,6 +175,20 @@ def _telling_terms(texts: DataFrame, min_evidence: float) -> list[str]:
     return [r.term for r in seen.filter(evidence > min_evidence).select("term").collect()]
 
 
+def _document_frequency(found: DataFrame) -> dict[str, int]:
+    """In how many rows of ``found`` each term occurs.  A task hands on one row
+    for each term, however many documents hold it."""
+    def count(batches):
+        seen: Counter = Counter()
+        for batch in batches:
+            for term in pc.value_counts(batch.column(0).flatten()):
+                seen[term["values"].as_py()] += term["counts"].as_py()
+        yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], names=["term", "n"])
+
+    counts = found.select("terms.term").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    return {r.term: r.n for r in counts.collect()}
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = 1024, calibration: int = 2048, k: int = 15,
                    min_evidence: float = 20.0) -> DataFrame:
     """Score each document from 0 to 1; higher means that label 1 is likelier.
@@ -220,7 +235,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = 1024, cal
     texts = of_rows(docs, index_ids).groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     vocabulary = sorted(_telling_terms(stage(texts.select("toxic", counted(None)), "example-terms"), min_evidence))
     found = stage(docs.select("doc_id", counted(vocabulary)), "telling-terms")
-    frequency = {r.term: r["count"] for r in found.select(F.explode("terms.term").alias("term")).groupBy("term").count().collect()}
+    frequency = _document_frequency(found)
     wanted = of_rows(found, index_ids | {r.doc_id: r.toxic for r in tested}).groupBy("doc_id").agg(F.min("terms").alias("terms"))
     counts = {r.doc_id: {t.term: t.n for t in r.terms} for r in wanted.collect()}
     rows = sorted(((i, y, counts[i]) for i, y in index_ids.items()), key=lambda r: (r[1], r[0]))
