@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from roadspeed.config import SLOT_S, MatchConfig, TrajectoryConfig
 from roadspeed.operators import candidates as cd
+from roadspeed.operators import congestion, forecast
 from roadspeed.operators import matching as mm
 from roadspeed.operators import speeds as sp
 from roadspeed.operators import trajectories as tr
@@ -166,6 +167,26 @@ def complete_speed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return sp.complete_speeds(stage(road_speeds_of(run), "road-speeds"), run.network.usable)
 
 
+def congestion_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic jams: connected roads and times with speeds far below the usual."""
+    run = flagship_run(spark, data_dir)
+    return congestion.congestion_events(stage(road_speeds_of(run), "road-speeds"), run.network.usable)
+
+
+def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.forecast_speeds(stage(road_speeds(spark, data_dir), "road-speeds"))
+
+
+def road_speed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What earlier days forecast for each observed speed; `road_speed_forecast_errors` tells how well."""
+    return _forecasts(spark, data_dir).select("edge_id", "slot", "avg_speed", "forecast_speed")
+
+
+def road_speed_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back-test of the forecasts, by day and over all days, beside the plainest forecast."""
+    return forecast.forecast_errors(_forecasts(spark, data_dir))
+
+
 def road_speeds_with_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Road speeds of the whole fleet, with the vehicles that report without a
     break: one trajectory of theirs can span days, and is matched in blocks."""
