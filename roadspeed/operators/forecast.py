@@ -10,14 +10,16 @@ from roadspeed.config import SLOT_S
 HOURS = 24
 
 
-def forecast_speeds(speeds: DataFrame, weight: float = 30.0, slot_s: int = SLOT_S) -> DataFrame:
+def forecast_speeds(speeds: DataFrame, weight: float = 300.0, slot_s: int = SLOT_S) -> DataFrame:
     """The speed that earlier days let expect for each row of ``speeds``, but those of the first UTC day.
 
     ``plain_speed`` is the mean of all fixes of earlier days.  ``forecast_speed``
     starts from it and moves towards the edge's own mean, and from there towards
     the edge's mean in that hour of the day, the further the more fixes those
-    have: a mean counts as much as ``weight`` fixes of the next finer one.  So
-    roads and hours without earlier fixes get a forecast too.
+    have: a mean counts as much as ``weight`` fixes of the next finer one.  It is
+    high because fixes come in runs from one vehicle, which tell less than as
+    many from different ones.  Roads and hours without earlier fixes get a
+    forecast too.
 
     Only sums by edge, hour and day are ordered by day, never the rows
     themselves, so a window grows with the number of days alone.

@@ -47,7 +47,7 @@ def test_forecasts_learn_from_earlier_days_alone(spark):
             for e in range(6) for day in (100, 101, 103) for t in range(0, 288, 9) if e < 5 or day == 103]
     mean = lambda some: sum(r[2] * r[3] for r in some) / sum(r[3] for r in some)
 
-    def plainly(row, weight=30.0):
+    def plainly(row, weight=300.0):
         before = [r for r in rows if r[1] // 288 < row[1] // 288]
         of_edge = [r for r in before if r[0] == row[0]]
         of_hour = [r for r in of_edge if r[1] % 288 // 12 == row[1] % 288 // 12]
