@@ -7,6 +7,10 @@ import math
 
 import pandas as pd
 
+from roadspeed.functions.geo import project_utm
+from roadspeed.plans.network_jobs import Network
+from roadspeed.schemas import EDGE_SCHEMA
+
 
 def _norm_value(v, digits: int):
     if v is None:
@@ -46,3 +50,15 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, digits: int =
 def spark_to_pandas(df) -> pd.DataFrame:
     rows = df.collect()
     return pd.DataFrame([r.asDict() for r in rows], columns=df.columns)
+
+
+def street(spark):
+    """A made-up street of six two-way pieces of 300 m, eastward from (114.0, 22.5)."""
+    base = project_utm(spark.createDataFrame([(114.0, 22.5)], "lon double, lat double")).first()
+    rows = []
+    for i in range(6):
+        ends = [(base.x + 300.0 * i, base.y), (base.x + 300.0 * (i + 1), base.y)]
+        for back in (0, 1):
+            (x1, y1), (x2, y2) = ends[::-1] if back else ends
+            rows.append((2 * i + back, i + back, i + 1 - back, 300.0, x1, y1, x2, y2, [{"x": x1, "y": y1}, {"x": x2, "y": y2}]))
+    return Network(spark, spark.createDataFrame(rows, EDGE_SCHEMA))

@@ -14,11 +14,11 @@ from roadspeed.operators import network as net
 from roadspeed.operators.candidates import cell_segment_lists, edges_within_radius, nearest_edge_by_cell, nearest_edges
 from roadspeed.operators.trajectories import points_to_match
 from roadspeed.plans.matching_jobs import MatchRun, road_speeds_of
-from roadspeed.plans.network_jobs import Network
-from roadspeed.schemas import EDGE_SCHEMA, FIX_COLUMNS, FIX_SCHEMA
+from roadspeed.schemas import FIX_COLUMNS, FIX_SCHEMA
 from roadspeed.sources.tables import road_edges
 from roadspeed.streaming import fixes as sf
 from roadspeed.streaming.speeds import run_road_speeds
+from tests.helpers import street
 
 T0 = dt.datetime(2019, 4, 1, 8, 0, 0)
 FAR = dt.datetime(2100, 1, 1)
@@ -180,18 +180,6 @@ def test_cell_snap_equals_nearest_candidate(spark, sf0001):
         assert got[k][0] == e or math.isclose(got[k][1], d, abs_tol=1e-9)
 
 
-def _street(spark):
-    """A made-up street of six two-way pieces of 300 m, eastward from (114.0, 22.5)."""
-    base = project_utm(spark.createDataFrame([(114.0, 22.5)], "lon double, lat double")).first()
-    rows = []
-    for i in range(6):
-        ends = [(base.x + 300.0 * i, base.y), (base.x + 300.0 * (i + 1), base.y)]
-        for back in (0, 1):
-            (x1, y1), (x2, y2) = ends[::-1] if back else ends
-            rows.append((2 * i + back, i + back, i + 1 - back, 300.0, x1, y1, x2, y2, [{"x": x1, "y": y1}, {"x": x2, "y": y2}]))
-    return Network(spark, spark.createDataFrame(rows, EDGE_SCHEMA))
-
-
 def test_road_speeds_stream_equals_the_batch_job_after_a_restart(spark):
     rnd = random.Random(8)
     rows = []
@@ -205,7 +193,7 @@ def test_road_speeds_stream_equals_the_batch_job_after_a_restart(spark):
                             lat=91.0 if odd < 0.02 else 22.5, status="0" if odd > 0.97 else "1"))
     rows += rows[::40]  # sent twice
     rows.sort(key=lambda r: r[-1])
-    network, feed = _street(spark), Feed(spark)
+    network, feed = street(spark), Feed(spark)
 
     def run():
         return run_road_speeds(sf.fix_stream(spark, f"{feed.root}/feed", max_files_per_trigger=1), network, f"{feed.root}/speeds")
