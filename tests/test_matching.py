@@ -77,6 +77,18 @@ def test_best_paths_equal_exhaustive_search(spark, block_fixes):
     assert got == want and len(want) > 50
 
 
+def test_distance_to_a_road_is_computed_once(spark):
+    """A filter or join that repeats the geometry makes every pair of fix and road slow."""
+    segs = spark.createDataFrame(
+        [(1, 0.0, 0.0, 50.0, 0.0, 0.0, 50.0)],
+        "edge_id long, x1 double, y1 double, x2 double, y2 double, start_offset_m double, seg_length_m double")
+    fixes = spark.createDataFrame([(1, 10.0, 100.0), (2, 10.0, 100.5)], "pid int, x double, y double")
+    near = edges_within_radius(fixes, segs, ["pid"])
+    assert [tuple(r) for r in near.collect()] == [(1, 1, 100.0, 10.0)]
+    plan = near._jdf.queryExecution().optimizedPlan().toString()
+    assert not [step for step in plan.splitlines() if ("Filter" in step or "Join" in step) and "_px" in step]
+
+
 def test_candidates_equal_cross_join(spark, sf0001):
     edges = road_edges(spark, sf0001)
     usable = net.usable_edges(edges)
