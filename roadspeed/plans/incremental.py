@@ -1,9 +1,9 @@
-"""Road speeds processed one source day at a time, restartable.
+"""Road speeds processed by source day, restartable.
 
-The state folder holds the speeds of each source day, added by one run per day
-(``roadspeed.sources.runs``).  A day counts once its run is complete, so a crash
-never counts it twice and a restart skips it; reading merges the days (counts
-add, means weight by count).
+The state folder holds the speeds of each source day, added by runs of one or
+more days (``roadspeed.sources.runs``).  A day counts once its run is complete, so
+a crash never counts it twice and a restart skips it; reading merges the days
+(counts add, means weight by count).
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from roadspeed.config import SLOT_S, MatchConfig, TrajectoryConfig
 from roadspeed.operators import trajectories as tr
-from roadspeed.plans.matching_jobs import MatchRun, road_speeds_of
+from roadspeed.operators.speeds import edge_slot_speeds
+from roadspeed.plans.matching_jobs import MatchRun, matched_fixes
 from roadspeed.plans.network_jobs import Network, load_network
 from roadspeed.schemas import SPEED_COLUMNS
 from roadspeed.session import prepare, scratch_path
@@ -21,6 +22,9 @@ from roadspeed.sources.results import read_speeds, write_speeds
 from roadspeed.sources.runs import stored_keys
 from roadspeed.sources.tables import gps_fixes
 
+#: Of a backlog, so many source days are matched together: each run of the matcher has a fixed cost.
+DAYS_AT_ONCE = 16
+
 
 def committed_days(spark: SparkSession, state_dir: str) -> set:
     try:
@@ -29,12 +33,17 @@ def committed_days(spark: SparkSession, state_dir: str) -> set:
         return set()
 
 
-def process_day(spark: SparkSession, fixes: DataFrame, day, network: Network, state_dir: str,
-                tcfg: TrajectoryConfig, mcfg: MatchConfig, slot_s: int = SLOT_S) -> None:
-    """Run one source day through road speeds and add it to the table."""
-    batch = fixes.filter(F.col("source_day") == F.lit(day))
-    run = MatchRun(tr.points_to_match(batch, tcfg), network, mcfg)
-    write_speeds(road_speeds_of(run, slot_s).withColumn("source_day", F.lit(day)), [day], state_dir, slot_s)
+def process_days(spark: SparkSession, fixes: DataFrame, days: list, network: Network, state_dir: str,
+                 tcfg: TrajectoryConfig, mcfg: MatchConfig, slot_s: int = SLOT_S) -> None:
+    """Run some source days through road speeds and add them to the table in one commit.
+
+    Each vehicle counts as another one on every source day, so no trajectory
+    spans two of them, and the speeds of each day are kept apart.
+    """
+    of_day = F.concat(F.col("source_day").cast("string"), F.lit(" "), F.col("vehicle_id"))
+    batch = fixes.filter(F.col("source_day").isin(days)).withColumn("vehicle_id", of_day)
+    run = MatchRun(tr.points_to_match(batch, tcfg, "source_day"), network, mcfg)
+    write_speeds(edge_slot_speeds(matched_fixes(run, "source_day"), slot_s, "source_day"), days, state_dir, slot_s)
     run.release()
 
 
@@ -52,8 +61,8 @@ def run_incremental(spark: SparkSession, fixes: DataFrame, network: Network, sta
     todo = [d for d in days if d not in done]
     if max_days is not None:
         todo = todo[:max_days]
-    for day in todo:
-        process_day(spark, fixes, day, network, state_dir, tcfg, mcfg, slot_s)
+    for first in range(0, len(todo), DAYS_AT_ONCE):
+        process_days(spark, fixes, todo[first:first + DAYS_AT_ONCE], network, state_dir, tcfg, mcfg, slot_s)
     try:
         return read_speeds(spark, state_dir).select(*SPEED_COLUMNS)
     except FileNotFoundError:

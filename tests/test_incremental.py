@@ -1,3 +1,4 @@
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -35,3 +36,11 @@ def test_stop_and_restart_equals_uninterrupted(spark, sf0001):
     for p in parts[1:]:
         union = union.unionByName(p)
     assert_same_rows(full, spark_to_pandas(merge_speeds(union)))
+
+
+def test_backlog_is_matched_in_one_run_and_days_stay_apart(spark, sf0001):
+    fixes, state = gps_fixes(spark, sf0001), tempfile.mkdtemp(prefix="inc-c-")
+    run_incremental(spark, fixes, load_network(spark, sf0001), state)
+    days = {r.source_day for r in fixes.select("source_day").distinct().collect()}
+    assert 1 < len(days) <= 16 and committed_days(spark, state) == days
+    assert len(os.listdir(f"{state}/versions")) == 1
