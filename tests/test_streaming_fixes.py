@@ -115,6 +115,17 @@ def test_sessions_equal_batch_rule_on_random_feed(spark):
     assert got == sorted(want)
 
 
+def test_vehicles_share_few_states_and_keep_their_own_sessions(spark):
+    rows = [fix(f"V{v}", sec(t + v % 7), sec(t + v % 7)) for v in range(300) for t in (0, 60, 120)]
+    stream_groups = sf.by_vehicle_group(spark.createDataFrame(rows, FIX_SCHEMA), 4).count()
+    assert stream_groups.count() == 4
+    feed = Feed(spark)
+    feed.land(rows)
+    feed.land(end_marker())
+    got = sorted(tuple(r) for r in feed.run(lambda s: sf.vehicle_sessions(s, groups=4)).collect())
+    assert got == sorted((f"V{v}", sec(v % 7), sec(120 + v % 7), 3) for v in range(300))
+
+
 def test_dedup_keeps_first_arrival_and_passes_untimed_rows(spark):
     feed = Feed(spark)
     a = fix("A", sec(0), sec(1))
