@@ -191,6 +191,21 @@ def test_cell_snap_equals_nearest_candidate(spark, sf0001):
         assert got[k][0] == e or math.isclose(got[k][1], d, abs_tol=1e-9)
 
 
+def test_fixes_of_one_file_are_snapped_by_several_tasks(spark):
+    cells = sf.keep_by_cell(_tiny_network(spark))
+    cells.count()
+    points = spark.range(400, numPartitions=1).selectExpr("800000.0 + 90 * id x", "2490000.0 + 90 * id y")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as in a stream
+    try:
+        snapped = nearest_edge_by_cell(points, cells)
+        assert snapped.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+        moved = snapped._jdf.queryExecution().executedPlan().toString().split("InMemoryTableScan")[0]
+        assert moved.count("Exchange") == 1  # the fixes only, not the network
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        cells.unpersist()
+
+
 def test_road_speeds_stream_equals_the_batch_job_after_a_restart(spark):
     rnd = random.Random(8)
     rows = []
