@@ -126,3 +126,8 @@ def test_full_buckets_are_cut_so_that_none_holds_a_plates_hour(spark):
     for r in with_time_gap(frame(spark, rows), 3600, 50).groupBy("vehicle_id", "_b").count().collect():
         sizes.setdefault(r.vehicle_id, []).append(r["count"])
     assert max(sizes["HOT"]) <= 51 and len(sizes["B"]) <= 2
+
+
+def test_whole_fixes_are_sorted_only_twice(spark):
+    plan = trajectory_points(frame(spark, [fix("A", s) for s in range(5)]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Exchange")[0].count("Sort [") == 2
