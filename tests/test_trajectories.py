@@ -92,6 +92,14 @@ def test_matches_brute_force_for_any_bucket_width(spark, bucket_s, bucket_rows):
     assert result(trajectory_points(df, TrajectoryConfig(bucket_s=bucket_s, bucket_rows=bucket_rows))) == cut(rows)
 
 
+def test_tasks_grow_in_number_not_in_size(spark):
+    few = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = [fix(f"V{i % 7}", i * 20.0) for i in range(40 * few)]
+    points = trajectory_points(frame(spark, rows), TrajectoryConfig(bucket_s=60, task_rows=10))
+    assert result(points) == cut(rows)
+    assert points.rdd.getNumPartitions() == 4 * few
+
+
 def test_gap_first_fix_null_and_repeat_zero(spark):
     rows = [fix("A", 0), fix("A", 0), fix("A", 30)]
     gaps = sorted((r.gap_us is None, r.gap_us) for r in with_time_gap(frame(spark, rows), 60).collect())
