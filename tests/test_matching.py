@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from roadspeed.config import MatchConfig
 from roadspeed.operators import network as net
 from roadspeed.operators.candidates import edges_within_radius, nearest_edges
-from roadspeed.operators.matching import best_paths
+from roadspeed.operators.matching import best_paths, block_paths
 from roadspeed.operators.routing import network_distances
 from roadspeed.plans.matching_jobs import MatchRun
 from roadspeed.plans.network_jobs import Network
@@ -77,6 +77,23 @@ def test_best_paths_equal_exhaustive_search(spark, block_fixes):
     assert got == want and len(want) > 50
 
 
+def test_blocks_of_different_length_are_searched_together():
+    rows = pd.DataFrame([
+        # Block 0 has one fix, whose cheaper candidate is a dead end; two moves leave the block.
+        (0, 0, 0, 5, 0, 0, 1), (0, 0, 0, 6, 0, 0, 9), (0, 1, 0, 6, 1, 8, 2), (0, 1, 0, 6, 1, 7, 2),
+        # The fix at 4 of block 1 has no candidate.
+        (1, 0, 3, 5, 0, 0, 1), (1, -1, 3, 0, 0, 0, 0), (1, -1, 4, 0, 0, 0, 0),
+        # Block 2 ends its trajectory.
+        (2, 0, 3, 5, 0, 0, 1), (2, 0, 5, 6, 0, 0, 1), (2, 1, 3, 5, 5, 6, 4), (2, -1, 3, 0, 0, 0, 0),
+    ], columns=["of", "kind", "a_idx", "a_edge", "b_idx", "b_edge", "cost"])
+    columns = {c: rows[c].to_numpy() for c in rows.columns}
+    found = [(block, start, out, bool(leaves), cost, rank, steps.tolist(), edges.tolist())
+             for block, start, out, leaves, cost, rank, steps, edges in block_paths(columns, columns.pop("of"), 3)]
+    assert [f for f in found if f[0] == 0] == [(0, 6, 7, True, 11, 0, [0], [6]), (0, 6, 8, True, 11, 1, [0], [6])]
+    assert [f[1] for f in found if f[0] == 1] == []
+    assert [(*f[:2], *f[3:]) for f in found if f[0] == 2] == [(2, 5, False, 6, 0, [3, 5], [5, 6])]
+
+
 def test_distance_to_a_road_is_computed_once(spark):
     """A filter or join that repeats the geometry makes every pair of fix and road slow."""
     segs = spark.createDataFrame(
