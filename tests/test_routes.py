@@ -102,3 +102,13 @@ def test_saves_that_died_do_no_harm(spark, sf0001, tmp_path):
         for _ in range(2):
             assert saved_network_distances(spark, network.graph, network.vertices, path, 900.0).count() == whole
     assert len(list((tmp_path / "a").glob("table-*"))) == 2
+
+
+def test_legs_are_found_once_and_only_crossings_look_for_a_path(spark):
+    run = run_for(spark, [(1, 0, 100.0, 2.0), (1, 1, 300.0, 1.0), (5, 0, 480.0, 1.0), (5, 1, 1000.0, 250.0)])
+    dist = run.network.distances(run.cfg.max_route_m)
+    routes = rt.complete_routes(matched_with_offsets(run), dist, run.network.graph, run.group_key, run.cfg)
+    plan = routes._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan  # a fix is paired with the one before it by a window
+    assert "Union" in plan.split("Join")[0]
+    assert {r.track_id: list(r.route_edges) for r in routes.collect()} == {1: [10], 5: [10, 20, 30]}
